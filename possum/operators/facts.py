@@ -12,6 +12,7 @@ from possum.operators import headers as H
 from possum.operators import lines as L
 from possum.operators.joins import broadcast_if_bounded
 from possum.rules import DEFAULT, Rules
+from possum.session import shared_dir
 
 
 def _null(t: str) -> Column:
@@ -92,6 +93,27 @@ def order_fact(current: DataFrame, rules: Rules = DEFAULT) -> DataFrame:
 
 # --- item fact -------------------------------------------------------------------
 
+# Header columns the item fact reads; the embedded order details are not among them.
+ITEM_HEADER_COLUMNS = ("order_id", "order_reference", "outlet_id", "outlet_name", "customer_id",
+                       "customer_phone_number", "customer_email", "channel", "channel_detail", "order_type",
+                       "status", "payment_status", "order_date", "closed_date", "total_order_amount",
+                       "total_tax_amount", "total_additional_final_amount", "total_discount_amount",
+                       "total_promotion_amount", "total_shipping_amount", "subtotal", "transactions",
+                       "discounts", "promotions")
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Materialise an intermediate read by several later steps, and cut its lineage.
+
+    The rows are written once to the session's reliable checkpoint folder (a
+    shared folder on a cluster), so each consumer reads them back instead of
+    recomputing the whole upstream plan, and a lost executor never forces a
+    recomputation from the sources.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def prepared_lines(lines: DataFrame, current: DataFrame, rules: Rules = DEFAULT) -> DataFrame:
     """Distinct lines with adjustments parsed, roles set and header tax and charge shared out."""
     distinct = L.distinct_lines(lines)
@@ -210,13 +232,14 @@ def item_fact(orders_current: DataFrame, lines: DataFrame, master: DataFrame,
     rows on ``order_id`` (inner, so lines without a current header drop); the
     product master is broadcast behind a row-count check.
     """
-    prepared = prepared_lines(lines, orders_current, rules)
-    items = base_items(prepared, rules)
+    headers = stage(orders_current.select(*ITEM_HEADER_COLUMNS))
+    prepared = stage(prepared_lines(lines, headers, rules))
+    items = stage(base_items(prepared, rules))
     rows = items_with_bag(items, rules)
-    promo = order_promo_slots(orders_current, items, rules).select(
+    promo = order_promo_slots(headers, items, rules).select(
         "order_id", "promoName1", "promoName2", "promoName3", "promoAmount1", "promoAmount2",
         "promoAmount3", "promoAmountTotal")
-    header = item_order_columns(orders_current, promo, rules)
+    header = item_order_columns(headers, promo, rules)
     dim = broadcast_if_bounded(master.where(F.col("country") == rules.master_country)
                                .select(F.col("sic").alias("_sic")))
     j = (rows.alias("d").join(header.alias("h"), F.col("d.order_id") == F.col("h.refId"), "inner")

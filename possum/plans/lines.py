@@ -28,8 +28,9 @@ def _adjusted(spark: SparkSession, location: str) -> DataFrame:
 
 
 def prepared_lines(spark: SparkSession, location: str, rules: Rules = DEFAULT) -> DataFrame:
-    """Distinct lines with adjustments, roles and shared-out header tax and charge."""
-    return facts.prepared_lines(tables.lines(spark, location), current_orders(spark, location), rules)
+    """Distinct lines with adjustments, roles and shared-out header tax and charge (staged once)."""
+    headers = current_orders(spark, location).select(*facts.ITEM_HEADER_COLUMNS)
+    return facts.stage(facts.prepared_lines(tables.lines(spark, location), headers, rules))
 
 
 def split_line_roles(spark: SparkSession, location: str, rules: Rules = DEFAULT) -> DataFrame:
