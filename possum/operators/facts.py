@@ -124,7 +124,7 @@ def base_items(prepared: DataFrame, rules: Rules = DEFAULT) -> DataFrame:
     """Sold items: plain products with their modifiers folded in, and bundles split into components."""
     products = prepared.where("is_product")
     bundles = prepared.where("is_bundle")
-    folded = L.fold_modifiers(products, L.rollup_modifiers(prepared))
+    folded = L.fold_modifiers(products, L.rollup_modifiers(prepared), rules)
     expanded = L.expand_bundles(bundles, L.bundle_components(prepared, bundles), rules)
     return folded.unionByName(expanded, allowMissingColumns=True)
 
@@ -172,7 +172,7 @@ def order_promo_slots(current: DataFrame, items: DataFrame, rules: Rules = DEFAU
     return j.withColumns({
         "promoName1": F.coalesce(item_name[1], F.col("promoName1")),
         "promoName2": F.coalesce(item_name[2], F.col("promoName2")),
-        "promoName3": F.coalesce(item_name[3], F.col("promoName2")),
+        "promoName3": F.coalesce(item_name[3], F.col("promoName3" if rules.fix_third_promo_name else "promoName2")),
     }).drop("line_promos")
 
 
@@ -241,7 +241,7 @@ def item_fact(orders_current: DataFrame, lines: DataFrame, master: DataFrame,
         "promoAmount3", "promoAmountTotal")
     header = item_order_columns(headers, promo, rules)
     dim = broadcast_if_bounded(master.where(F.col("country") == rules.master_country)
-                               .select(F.col("sic").alias("_sic")))
+                               .select(F.col("sic").alias("_sic"), F.col("sic_category_1").alias("_category")))
     j = (rows.alias("d").join(header.alias("h"), F.col("d.order_id") == F.col("h.refId"), "inner")
          .join(dim, F.left(F.col("d.sku"), F.lit(rules.sku_prefix_length)) == dim["_sic"], "left"))
 
@@ -259,10 +259,11 @@ def item_fact(orders_current: DataFrame, lines: DataFrame, master: DataFrame,
         d("product_name").alias("flashAppProductName"),
         d("product_name").alias("globalProductName"),
         sku7.alias("sic"),
-        *[_null("string").alias(f"sic_category_{k}") for k in (1, 2, 3)],
+        (F.col("_category") if rules.fill_category else _null("string")).alias("sic_category_1"),
+        *[_null("string").alias(f"sic_category_{k}") for k in (2, 3)],
         _null("boolean").alias("cupitem"),
         d("quantity").alias("items_quantity"),
-        (toa - disc - tax).alias("items_total"),
+        (toa - disc + tax if rules.item_total_adds_tax else toa - disc - tax).alias("items_total"),
         (toa + tax).alias("items_subTotal"),
         tax.alias("items_tax"),
         L.tax_code(d("tax_percentage")).alias("items_taxCode"),

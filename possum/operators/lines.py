@@ -173,7 +173,7 @@ def rollup_modifiers(prorated: DataFrame) -> DataFrame:
         *[F.sum(m).alias(f"mod_{m}") for m in MEASURES])
 
 
-def fold_modifiers(products: DataFrame, rollup: DataFrame) -> DataFrame:
+def fold_modifiers(products: DataFrame, rollup: DataFrame, rules: Rules = DEFAULT) -> DataFrame:
     """Fold each plain product's modifiers into it.
 
     The rollup matches on order, SKU and parent line, so a modifier whose SKU
@@ -186,7 +186,8 @@ def fold_modifiers(products: DataFrame, rollup: DataFrame) -> DataFrame:
             & (F.col("p.order_detail_id") == F.col("r.parent_order_detail_id")))
     j = p.join(r, cond, "left")
     own = {m: F.col(f"p.{m}") for m in MEASURES}
-    own["disc_promo_amount_3"] = F.col("p.disc_promo_amount_3_product")
+    if not rules.fix_third_discount:
+        own["disc_promo_amount_3"] = F.col("p.disc_promo_amount_3_product")
     folded = {m: _z(own[m]) + _z(F.col(f"r.mod_{m}")) for m in MEASURES}
     keep = ("order_id", "order_detail_id", "product_id", "product_name", "product_generic_name", "sku", "quantity")
     return j.select(
@@ -268,6 +269,9 @@ def expand_bundles(bundles: DataFrame, components: DataFrame, rules: Rules = DEF
     j = b.join(c, F.col("b.order_detail_id") == F.col("c.bundle_line_id"), "left")
     share = F.col("c.share")
     measures = {m: _z(F.col(f"c.{m}")) + _z(share * F.col(f"b.{m}")) for m in MEASURES}
+    if rules.keep_childless_bundle_amounts:
+        childless = F.col("c.order_detail_id").isNull()
+        measures = {m: F.when(childless, _z(F.col(f"b.{m}"))).otherwise(c) for m, c in measures.items()}
     return j.select(
         F.col("b.order_id").alias("order_id"),
         F.col("b.order_detail_id").alias("bundle_line_id"),

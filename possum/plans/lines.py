@@ -84,7 +84,7 @@ def rollup_modifiers(spark: SparkSession, location: str, rules: Rules = DEFAULT)
 
 def _folded(spark: SparkSession, location: str, rules: Rules) -> DataFrame:
     prepared = prepared_lines(spark, location, rules)
-    return L.fold_modifiers(prepared.where("is_product"), L.rollup_modifiers(prepared))
+    return L.fold_modifiers(prepared.where("is_product"), L.rollup_modifiers(prepared), rules)
 
 
 def fold_modifiers(spark: SparkSession, location: str, rules: Rules = DEFAULT) -> DataFrame:
@@ -103,7 +103,8 @@ def item_financials(spark: SparkSession, location: str, rules: Rules = DEFAULT)
     """
     f = _folded(spark, location, rules)
     toa, tax, disc = F.col("total_order_amount"), F.col("tax_amount"), F.col("disc_promo_amount_total")
-    return f.select("order_detail_id", (toa - disc - tax).alias("items_total"), (toa + tax).alias("items_subTotal"),
+    total = toa - disc + tax if rules.item_total_adds_tax else toa - disc - tax
+    return f.select("order_detail_id", total.alias("items_total"), (toa + tax).alias("items_subTotal"),
                     tax.alias("items_tax"), disc.alias("items_discount"),
                     L.tax_code(F.col("tax_percentage")).alias("items_taxCode"),
                     F.col("base_price").alias("items_unitPrice"))

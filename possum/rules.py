@@ -35,14 +35,21 @@ class Rules:
     # The bag-charge row added to each order of the item fact.
     bag_product_name: str = "Small Paper Bag"
     bag_sku: str = "OTH0019"
-    # Constant labels of the conformed facts.
-    platform_label: str = "iSeller"
+    # Constant labels of the conformed facts (the platform label names the source system).
+    platform_label: str = "POS"
     item_currency: str = "IDR"
     # Product-master lookup.
     master_country: str = "ID"
     sku_prefix_length: int = 7
     # Reconciliation tolerance on unrounded differences.
     tolerance: float = 0.001
+    # Corrections of long-standing slips. All are off, so results match the facts as they have
+    # always been reported; switch one on to get the corrected figure.
+    item_total_adds_tax: bool = False           # items_total = amount - discount + tax, as the order total does
+    fix_third_discount: bool = False            # product lines read slot 3's discount from discount_amount
+    fix_third_promo_name: bool = False          # promoName3 falls back to the header's third name
+    keep_childless_bundle_amounts: bool = False  # a bundle without components keeps its own money
+    fill_category: bool = False                 # sic_category_1 is filled from the product master
 
 
 DEFAULT = Rules()

@@ -189,3 +189,19 @@ def test_reconciliation_tolerance_is_on_unrounded_differences(spark, tmp_path):
                        [line("T-1", "T", total_order_amount=100.0)])
     r = facts.reconcile_facts(spark, loc).collect()[0]
     assert r.Is_Anomaly and r.SubTotal_Difference == 0.0
+
+
+def test_corrections_switch_on(spark, golden, edges):
+    from possum.rules import Rules
+    fixed = Rules(item_total_adds_tax=True, fix_third_discount=True, fix_third_promo_name=True,
+                  keep_childless_bundle_amounts=True, fill_category=True)
+    rec = {r.RefId: r for r in facts.reconcile_facts(spark, golden, fixed).collect()}
+    assert rec["A"].Is_Anomaly is False
+    items = facts.fact_items(spark, edges, fixed).collect()
+    lonely = [r for r in items if r.flashAppProductName == "Lonely Bundle"][0]
+    assert lonely.items_subTotal == pytest.approx(50)
+    p1 = [r for r in facts.fact_items(spark, edges, fixed).collect() if r.refId == "P" and r.sic != "OTH0019"][0]
+    assert p1.items_promoValue3 == pytest.approx(3)
+    assert p1.sic_category_1 == "Food"
+    slots = {r.order_id: r for r in lines.override_promo_names(spark, edges, fixed).collect()}["X"]
+    assert slots.promoName3 == "Z"
