@@ -268,10 +268,14 @@ def expand_bundles(bundles: DataFrame, components: DataFrame, rules: Rules = DEF
     c = components.alias("c")
     j = b.join(c, F.col("b.order_detail_id") == F.col("c.bundle_line_id"), "left")
     share = F.col("c.share")
-    measures = {m: _z(F.col(f"c.{m}")) + _z(share * F.col(f"b.{m}")) for m in MEASURES}
+    own = {m: F.col(f"b.{m}") for m in MEASURES}
+    if not rules.fix_third_discount:
+        # Bundles are product lines, so their slot 3 keeps the product reading.
+        own["disc_promo_amount_3"] = F.col("b.disc_promo_amount_3_product")
+    measures = {m: _z(F.col(f"c.{m}")) + _z(share * own[m]) for m in MEASURES}
     if rules.keep_childless_bundle_amounts:
         childless = F.col("c.order_detail_id").isNull()
-        measures = {m: F.when(childless, _z(F.col(f"b.{m}"))).otherwise(c) for m, c in measures.items()}
+        measures = {m: F.when(childless, _z(own[m])).otherwise(c) for m, c in measures.items()}
     return j.select(
         F.col("b.order_id").alias("order_id"),
         F.col("b.order_detail_id").alias("bundle_line_id"),
