@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from possum.functions import calendar
 from possum.operators import headers as H
+from possum.operators.joins import join_null_safe
 from possum.plans import lines as line_jobs
 from possum.plans import reports
 from possum.plans.facts import order_fact
@@ -201,12 +202,12 @@ def demand_forecast_outlet_sku(spark: SparkSession, location: str, train_end: st
     recent = units.where((F.col("day") >= F.lit(first)) & (F.col("day") < F.lit(start)))
     grid = pairs.select("outlet_id", "sku", F.explode(F.sequence(F.lit(first), F.lit(start - dt.timedelta(days=1))))
                         .alias("day"))
-    history = (grid.join(recent, ["outlet_id", "sku", "day"], "left")
+    history = (join_null_safe(grid, recent, ["outlet_id", "sku", "day"], "left")
                .select("outlet_id", "sku", F.dayofweek("day").alias("dow"), F.coalesce("units", F.lit(0.0)).alias("u")))
     model = history.groupBy("outlet_id", "sku", "dow").agg(F.median("u").alias("forecast_units"))
     days = pairs.select("outlet_id", "sku", F.explode(F.sequence(
         F.lit(start), F.lit(start + dt.timedelta(days=horizon_days - 1)))).alias("day"))
-    out = days.withColumn("dow", F.dayofweek("day")).join(model, ["outlet_id", "sku", "dow"], "left")
+    out = join_null_safe(days.withColumn("dow", F.dayofweek("day")), model, ["outlet_id", "sku", "dow"], "left")
     return out.select("outlet_id", "sku", "day",
                       F.greatest(F.coalesce("forecast_units", F.lit(0.0)), F.lit(0.0)).alias("forecast_units"))
 

@@ -1,0 +1,31 @@
+-- Forecast of daily units for 2026-03-18 to 2026-03-31: median of the same weekday over the eight weeks before.
+WITH cur AS (
+  SELECT * FROM pos_orders QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY synced_at DESC) = 1
+),
+o AS (
+  SELECT order_id, outlet_id, CAST(order_date AT TIME ZONE 'UTC' AS DATE) AS day FROM cur
+  WHERE NOT (coalesce(lower(status) = 'cancelled', false) OR coalesce(upper(payment_status) = 'REFUNDED', false))
+),
+u AS (
+  SELECT o.outlet_id, l.sku, o.day, coalesce(sum(l.quantity), 0) AS units
+  FROM (SELECT DISTINCT ON (order_detail_id) * FROM pos_order_lines) l JOIN o USING (order_id)
+  WHERE l.product_modifier_id IS NULL GROUP BY ALL
+),
+pairs AS (SELECT DISTINCT outlet_id, sku FROM u WHERE day < DATE '2026-03-18' AND units <> 0),
+grid AS (
+  SELECT p.outlet_id, p.sku, CAST(d AS DATE) AS day
+  FROM pairs p, range(DATE '2026-01-21', DATE '2026-03-18', INTERVAL 1 DAY) t(d)
+),
+hist AS (
+  SELECT g.outlet_id, g.sku, dayofweek(g.day) AS dow, coalesce(u.units, 0) AS units
+  FROM grid g LEFT JOIN u ON g.outlet_id IS NOT DISTINCT FROM u.outlet_id AND g.sku IS NOT DISTINCT FROM u.sku
+    AND g.day = u.day
+),
+model AS (SELECT outlet_id, sku, dow, median(units) AS f FROM hist GROUP BY ALL),
+days AS (
+  SELECT p.outlet_id, p.sku, CAST(d AS DATE) AS day
+  FROM pairs p, range(DATE '2026-03-18', DATE '2026-04-01', INTERVAL 1 DAY) t(d)
+)
+SELECT d.outlet_id, d.sku, d.day, greatest(coalesce(m.f, 0), 0) AS forecast_units
+FROM days d LEFT JOIN model m ON d.outlet_id IS NOT DISTINCT FROM m.outlet_id AND d.sku IS NOT DISTINCT FROM m.sku
+  AND dayofweek(d.day) = m.dow
