@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -253,8 +254,14 @@ def _split(flagged: DataFrame, rules: list[str], columns: list[str], quarantine:
     quarantined = rows.where((F.size("_failed") > 0) | (F.col("_copies") > 1)).select(
         *columns, F.concat(F.col("_failed"), repeated.cast("array<string>")).alias("rules"),
         F.when(F.size("_failed") > 0, F.col("_copies")).otherwise(F.col("_copies") - 1).alias("copies"))
-    quarantined.write.mode("overwrite").parquet(quarantine)
-    rows.where(F.size("_failed") == 0).select(*columns).write.mode("overwrite").parquet(clean)
+    quarantined.write.parquet(quarantine)
+    rows.where(F.size("_failed") == 0).select(*columns).write.parquet(clean)
+
+
+def validation_run_folder(root: str) -> str:
+    """A new folder for one validation run under ``root``; runs never overwrite each other."""
+    stamp = dt.datetime.now(UTC).strftime("%Y%m%dT%H%M%S")
+    return os.path.join(root, f"run={stamp}-{uuid.uuid4().hex[:8]}")
 
 
 def load_validate_sources(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
@@ -264,8 +271,10 @@ def load_validate_sources(spark: SparkSession, location: str, target: str | None
     counted once per distinct row (copies collapse map-side), so a large
     group of copies is never expanded in one task: the quarantine keeps one
     row per distinct failing row with its rule names and number of copies.
+    Each run writes ``clean/<table>`` and ``quarantine/<table>`` in a new
+    ``run=<time>-<id>`` folder under ``target``.
     """
-    root = target or publish.default_target(spark, "validated", location)
+    root = validation_run_folder(target or publish.default_target(spark, "validated", location))
     src = tables.load_sources(spark, location)
 
     o = _repeated(src.orders).withColumns({

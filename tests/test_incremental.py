@@ -94,8 +94,11 @@ def test_publish_twice_leaves_the_table_unchanged(spark, sf001, tmp_path):
 
 
 def test_validation_splits_every_row(spark, odd, tmp_path):
-    root = str(tmp_path / "validated")
-    report = {(r.table_name, r.rule): r for r in extracts.load_validate_sources(spark, odd, target=root).collect()}
+    base = str(tmp_path / "validated")
+    report = {(r.table_name, r.rule): r for r in extracts.load_validate_sources(spark, odd, target=base).collect()}
+    runs = os.listdir(base)
+    assert len(runs) == 1
+    root = os.path.join(base, runs[0])
     for name in ("pos_orders", "pos_order_lines", "product_master"):
         total = tables.read_table(spark, odd, name).count()
         clean = spark.read.parquet(os.path.join(root, "clean", name)).count()
