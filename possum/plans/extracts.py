@@ -15,11 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from possum.functions.jsonarrays import is_json_array
-from possum.operators import facts
-from possum.operators.headers import latest_versions
-from possum.plans.facts import ORDER_FACT_REPORT_COLUMNS, order_fact, reconcile_facts
+from possum.plans.facts import order_fact, reconcile_facts
 from possum.rules import DEFAULT, Rules
-from possum.session import output_location
 from possum.sources import publish, tables
 from possum.sources.storage import Storage
 
