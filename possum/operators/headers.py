@@ -30,8 +30,13 @@ def latest_versions(orders: DataFrame) -> DataFrame:
 
 # --- parsed JSON -------------------------------------------------------------
 
-def details(c: str = "order_details") -> Column:
-    return parse_array(F.col(c), ORDER_DETAIL_FIELDS)
+# Fields of the embedded order details the order fact reads; parsing fewer fields keeps the
+# large baskets cheap.
+DETAIL_FACT_FIELDS = ("order_detail_id", "product_type")
+
+
+def details(c: str = "order_details", fields: tuple[str, ...] = ORDER_DETAIL_FIELDS) -> Column:
+    return parse_array(F.col(c), fields)
 
 
 def transactions(c: str = "transactions") -> Column:
@@ -44,7 +49,7 @@ def adjustments_of(c: str) -> Column:
 
 def with_parsed_json(orders: DataFrame, *columns: str) -> DataFrame:
     """Add ``_<column>`` parsed arrays once, so every slot reads the same parse."""
-    parsers = {"order_details": details, "transactions": transactions,
+    parsers = {"order_details": lambda col: details(col, DETAIL_FACT_FIELDS), "transactions": transactions,
                "discounts": adjustments_of, "promotions": adjustments_of}
     return orders.withColumns({f"_{c}": parsers[c](c) for c in columns})
 
