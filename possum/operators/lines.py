@@ -263,31 +263,45 @@ def expand_bundles(bundles: DataFrame, components: DataFrame, rules: Rules = DEF
     the component, else the bundle; product id, generic name, price, tax rate
     and promotions are the bundle's. The bundle's name is carried as the
     modifier text the variants are read from.
+
+    Components are streamed through an inner join with their (one-row)
+    bundle, so AQE can split a bundle with very many components; childless
+    bundles are added back through an anti join.
     """
     b = bundles.alias("b")
     c = components.alias("c")
-    j = b.join(c, F.col("b.order_detail_id") == F.col("c.bundle_line_id"), "left")
-    share = F.col("c.share")
+    with_parts = c.join(b, F.col("c.bundle_line_id") == F.col("b.order_detail_id"), "inner")
+    childless = b.join(components.select(F.col("bundle_line_id").alias("_has")).distinct(),
+                       F.col("b.order_detail_id") == F.col("_has"), "left_anti")
+    return (_expanded_rows(with_parts, True, rules)
+            .unionByName(_expanded_rows(childless, False, rules)))
+
+
+def _expanded_rows(j: DataFrame, has_component: bool, rules: Rules) -> DataFrame:
+    def comp(name: str, t: str = "string") -> Column:
+        return F.col(f"c.{name}") if has_component else F.lit(None).cast(t)
+
+    share = comp("share", "double")
     own = {m: F.col(f"b.{m}") for m in MEASURES}
     if not rules.fix_third_discount:
         # Bundles are product lines, so their slot 3 keeps the product reading.
         own["disc_promo_amount_3"] = F.col("b.disc_promo_amount_3_product")
-    measures = {m: _z(F.col(f"c.{m}")) + _z(share * own[m]) for m in MEASURES}
-    if rules.keep_childless_bundle_amounts:
-        childless = F.col("c.order_detail_id").isNull()
-        measures = {m: F.when(childless, _z(own[m])).otherwise(c) for m, c in measures.items()}
+    if has_component or not rules.keep_childless_bundle_amounts:
+        measures = {m: _z(comp(m, "double")) + _z(share * own[m]) for m in MEASURES}
+    else:
+        measures = {m: _z(own[m]) for m in MEASURES}
     return j.select(
         F.col("b.order_id").alias("order_id"),
         F.col("b.order_detail_id").alias("bundle_line_id"),
-        F.col("c.order_detail_id").alias("component_line_id"),
+        comp("order_detail_id").alias("component_line_id"),
         F.col("b.product_id").alias("product_id"),
         F.col("b.product_id").alias("bundle_product_id"),
-        F.coalesce(F.col("c.product_name"), F.col("b.product_name")).alias("product_name"),
+        F.coalesce(comp("product_name"), F.col("b.product_name")).alias("product_name"),
         F.col("b.product_generic_name").alias("product_generic_name"),
         F.col("b.product_name").alias("mod_product_name"),
-        F.col("c.modifier_product_sku").alias("mod_modifier_product_sku"),
-        F.coalesce(F.col("c.modifier_product_sku"), F.col("b.sku")).alias("sku"),
-        F.coalesce(F.col("c.quantity"), F.col("b.quantity")).alias("quantity"),
+        comp("modifier_product_sku").alias("mod_modifier_product_sku"),
+        F.coalesce(comp("modifier_product_sku"), F.col("b.sku")).alias("sku"),
+        F.coalesce(comp("quantity", "double"), F.col("b.quantity")).alias("quantity"),
         *[col.alias(m) for m, col in measures.items()],
         F.col("b.tax_percentage").alias("tax_percentage"),
         F.col("b.base_price").alias("base_price"),
