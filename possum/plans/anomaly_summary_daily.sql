@@ -111,7 +111,7 @@ WITH fi AS (
   bag AS (
     SELECT order_id, CAST(NULL AS VARCHAR) AS product_id, CAST(NULL AS VARCHAR) AS bundle_product_id,
       'Small Paper Bag' AS product_name, CAST(NULL AS VARCHAR) AS mod_product_name, 'OTH0019' AS sku,
-      1.0 AS quantity, sum(charge) AS toa, 0.0 AS tax, 0.0 AS promo,
+      CAST(1.0 AS DOUBLE) AS quantity, sum(charge) AS toa, CAST(0.0 AS DOUBLE) AS tax, CAST(0.0 AS DOUBLE) AS promo,
       CAST(NULL AS DOUBLE) AS s1, CAST(NULL AS DOUBLE) AS s2, CAST(NULL AS DOUBLE) AS s3,
       max(tax_percentage) AS tax_percentage, sum(charge) AS base_price, NULL AS i_promotions, NULL AS i_discounts
     FROM base GROUP BY order_id
@@ -178,8 +178,8 @@ WITH fi AS (
            THEN total_order_amount - coalesce(G, 0) + coalesce(total_additional_final_amount, 0) + coalesce(total_tax_amount, 0)
            ELSE total_order_amount - (coalesce(total_discount_amount, 0) + coalesce(total_promotion_amount, 0))
                 + coalesce(total_additional_final_amount, 0) + coalesce(total_tax_amount, 0) END AS total,
-      total_tax_amount AS tax, upper(status) AS orderStatus, CAST(subtotal AS DOUBLE) AS nettSales, 0.0 AS refund,
-      'IDR' AS currency, 'N' AS useFlashPoint, 0.0 AS flashPointAmountPaid, subtotal AS localCurrencyAmountPaid,
+      total_tax_amount AS tax, upper(status) AS orderStatus, CAST(subtotal AS DOUBLE) AS nettSales, CAST(0.0 AS DOUBLE) AS refund,
+      'IDR' AS currency, 'N' AS useFlashPoint, CAST(0.0 AS DOUBLE) AS flashPointAmountPaid, subtotal AS localCurrencyAmountPaid,
       order_reference AS orderNumber,
       CASE WHEN lower(status) = 'cancelled' OR upper(payment_status) = 'REFUNDED' THEN 'CANCELLED' ELSE 'COMPLETED' END AS paymentStatus,
       CAST(NULL AS VARCHAR) AS customerName, customer_email AS customerEmail, outlet_name AS storeName,

@@ -110,7 +110,7 @@ base AS (SELECT * FROM fold UNION ALL BY NAME SELECT * FROM expanded),
 bag AS (
   SELECT order_id, CAST(NULL AS VARCHAR) AS product_id, CAST(NULL AS VARCHAR) AS bundle_product_id,
     'Small Paper Bag' AS product_name, CAST(NULL AS VARCHAR) AS mod_product_name, 'OTH0019' AS sku,
-    1.0 AS quantity, sum(charge) AS toa, 0.0 AS tax, 0.0 AS promo,
+    CAST(1.0 AS DOUBLE) AS quantity, sum(charge) AS toa, CAST(0.0 AS DOUBLE) AS tax, CAST(0.0 AS DOUBLE) AS promo,
     CAST(NULL AS DOUBLE) AS s1, CAST(NULL AS DOUBLE) AS s2, CAST(NULL AS DOUBLE) AS s3,
     max(tax_percentage) AS tax_percentage, sum(charge) AS base_price, NULL AS i_promotions, NULL AS i_discounts
   FROM base GROUP BY order_id
@@ -152,6 +152,6 @@ bag_rows AS (
   SELECT order_id, sum(charge) AS c, max(tax_percentage) AS top_rate, max(tax_percentage / 100) AS top_share
   FROM base GROUP BY order_id
 )
-SELECT order_id, 'Small Paper Bag' AS product_name, 'OTH0019' AS sku, 1.0 AS quantity, c AS subtotal,
+SELECT order_id, 'Small Paper Bag' AS product_name, 'OTH0019' AS sku, CAST(1.0 AS DOUBLE) AS quantity, c AS subtotal,
   c AS total_order_amount, c * top_share AS tax_amount_include, top_rate AS tax_percentage, c AS base_price
 FROM bag_rows
