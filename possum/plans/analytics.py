@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -30,7 +31,7 @@ from possum.plans import reports
 from possum.plans.facts import order_fact
 from possum.plans.orders import current_orders
 from possum.rules import DEFAULT, Rules
-from possum.session import shared_dir
+from possum.session import run_location, shared_dir
 from possum.sources import tables
 
 
@@ -96,29 +97,58 @@ def _contact_edges(spark: SparkSession, location: str) -> DataFrame:
     return edges.distinct()
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest node id of each node's connected group in a node-attribute graph.
 
     ``nodes`` has ``node``; ``edges`` has ``node`` and ``attr``. Each round
     takes, per attribute, the smallest label of its nodes and then, per node,
     the smallest label of its attributes - two aggregations with partial
     aggregation, so an attribute shared by many nodes is combined map-side.
-    Labels are checkpointed every round to keep lineage short; the loop ends
-    when no label changes.
+    A node's label is always a node of its own group, so a smaller label
+    offered to a node is also offered to the node its label names (hooking),
+    and each round ends by taking the label's own label (pointer jumping).
+    Together they merge whole labelled trees per round, so the rounds grow
+    with the logarithm of the longest chain, not its length. Labels only
+    decrease, so the loop ends, and it runs until no label changes. Offers are
+    combined with ``min`` aggregations, so a label shared by a third of all
+    nodes is combined map-side.
+
+    Edges and each round's labels are written as Parquet tables in a folder of
+    this run and read back. That keeps lineage one round deep, and the size
+    Spark plans with is the written files' size: a checkpoint would carry the
+    previous round's join estimate forward and multiply it every round.
     """
-    labels = nodes.select("node", F.col("node").alias("label"))
-    for _ in range(max_rounds):
+    spark = edges.sparkSession
+    folder = run_location(spark, "connected-labels")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        path = os.path.join(folder, name)
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    edges = written(edges.select("node", "attr"), "edges")
+    labels = written(nodes.select("node", F.col("node").alias("label")), "labels-0")
+    round_number = 0
+    while True:
+        round_number += 1
         by_attr = edges.join(labels, "node").groupBy("attr").agg(F.min("label").alias("attr_label"))
         offered = edges.join(by_attr, "attr").groupBy("node").agg(F.min("attr_label").alias("offered"))
-        new = (labels.join(offered, "node", "left")
-               .select("node", F.least("label", F.coalesce("offered", "label")).alias("label"))
-               .checkpoint())
+        better = labels.join(offered, "node").where(F.col("offered") < F.col("label"))
+        offers = (better.select("node", F.col("offered").alias("offer"))
+                  .unionByName(better.select(F.col("label").alias("node"), F.col("offered").alias("offer")))
+                  .groupBy("node").agg(F.min("offer").alias("offer")))
+        stepped = (labels.join(offers, "node", "left")
+                   .select("node", F.least("label", F.coalesce("offer", "label")).alias("label")))
+        a, b = stepped.alias("a"), stepped.alias("b")
+        new = written(a.join(b, F.col("a.label") == F.col("b.node"), "left")
+                      .select(F.col("a.node").alias("node"),
+                              F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")),
+                      f"labels-{round_number}")
         changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")) \
             .limit(1).count()
         labels = new
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def customer_identity_resolution(spark: SparkSession, location: str) -> DataFrame:
@@ -292,7 +322,9 @@ def customer_segments(spark: SparkSession, location: str, k: int = 5, seed: int
         means = {r["segment"]: [r["c0"], r["c1"], r["c2"]] for r in
                  seg.groupBy("segment").agg(*[F.avg(f"f{i}").alias(f"c{i}") for i in range(3)]).collect()}
         centers = [means.get(i, centers[i]) for i in range(k)]
-        new = seg.withColumn("_new", _nearest(centers)).cache()
+        # Each step is checkpointed: the lineage stays one step deep and no
+        # earlier step's copy of the customers is held in executor memory.
+        new = seg.withColumn("_new", _nearest(centers)).checkpoint()
         moved = new.where(F.col("_new") != F.col("segment")).limit(1).count()
         seg = new.select("customerRefId", "f0", "f1", "f2", F.col("_new").alias("segment"))
         if moved == 0:

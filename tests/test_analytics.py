@@ -84,6 +84,22 @@ def test_identity_resolution_matches_union_find(spark, sf001):
     assert got == expected
 
 
+def test_connected_labels_follow_a_long_chain(spark):
+    # Made-up graph: a chain of 300 nodes with shuffled ids, each linked to the next by a shared
+    # attribute, plus a separate triangle and a node with no attribute at all.
+    import random
+    ids = list(range(300))
+    random.Random(5).shuffle(ids)
+    edges = [(ids[i], f"a{i}") for i in range(299)] + [(ids[i + 1], f"a{i}") for i in range(299)]
+    edges += [(1000, "t"), (1001, "t"), (1002, "t")]
+    nodes = ids + [1000, 1001, 1002, 2000]
+    got = {r.node: r.label for r in analytics.connected_labels(
+        spark.createDataFrame([(n,) for n in nodes], "node long"),
+        spark.createDataFrame(edges, "node long, attr string")).collect()}
+    expected = {**{n: 0 for n in ids}, 1000: 1000, 1001: 1000, 1002: 1000, 2000: 2000}
+    assert got == expected
+
+
 def test_distinct_customer_estimates_are_within_bounds(spark, sf001):
     exact = {(r[0], r[1]): r[2] for r in duck(sf001).sql("""
         SELECT outlet_id, CAST(order_date AT TIME ZONE 'UTC' AS DATE), count(DISTINCT customer_id)
