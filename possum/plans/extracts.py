@@ -146,43 +146,42 @@ STATE_COLUMNS = ("order_id", "synced_at", "first_synced_at", "versions", "status
 _PAYLOAD = ("status", "payment_status", "closed_date", "total_amount")
 
 
-def summarise_versions(batch: DataFrame) -> DataFrame:
-    """One row per order of a batch: its newest version, first sync and the set of sync times seen."""
-    newest = F.max_by(F.struct(*[F.col(c) for c in ("synced_at", *_PAYLOAD)]), F.col("synced_at"))
-    return batch.groupBy("order_id").agg(
-        newest.alias("_newest"), F.min("synced_at").alias("first_synced_at"),
-        F.collect_set("synced_at").alias("synced_versions"),
-    ).select("order_id", F.col("_newest.synced_at").alias("synced_at"), "first_synced_at",
-             *[F.col(f"_newest.{c}").alias(c) for c in _PAYLOAD], "synced_versions")
+def version_rows(batch: DataFrame) -> DataFrame:
+    """One row per distinct version ``(order_id, synced_at)`` of a batch, with its values.
+
+    Rows equal in ``(order_id, synced_at)`` are copies, so any one of them
+    stands for the version. The key includes ``synced_at``, so the versions
+    of a much re-synced order spread over many partitions.
+    """
+    return batch.select("order_id", "synced_at", *_PAYLOAD).dropDuplicates(["order_id", "synced_at"])
 
 
 def merge_versions(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch of order rows into the keyed current state.
+    """Merge a batch of order rows into the state: the distinct versions seen so far.
 
-    A matched order takes the incoming values only when the incoming
-    ``synced_at`` is newer; new orders are inserted. The sync times seen are
-    kept as a set, so replaying a batch or splitting the input differently
-    gives the same state.
+    The state holds one row per ``(order_id, synced_at)``. Merging is a set
+    union, so replaying a batch or splitting the input differently gives the
+    same state; ``state_view`` reads the current row of every order from it.
+    No order's versions are ever gathered into one value, so an order synced
+    millions of times costs no more per task than millions of orders.
     """
-    incoming = summarise_versions(batch)
+    incoming = version_rows(batch)
     if state is None:
         return incoming
-    s, b = state.alias("s"), incoming.alias("b")
-    j = s.join(b, F.col("s.order_id") == F.col("b.order_id"), "full")
-    take_new = F.col("s.order_id").isNull() | (F.col("b.synced_at") > F.col("s.synced_at"))
-    pick = {c: F.when(take_new, F.col(f"b.{c}")).otherwise(F.col(f"s.{c}")) for c in ("synced_at", *_PAYLOAD)}
-    newest_kept = F.col("b.order_id").isNull()
-    return j.select(
-        F.coalesce(F.col("s.order_id"), F.col("b.order_id")).alias("order_id"),
-        *[F.when(newest_kept, F.col(f"s.{c}")).otherwise(pick[c]).alias(c) for c in ("synced_at", *_PAYLOAD)],
-        F.least(F.col("s.first_synced_at"), F.col("b.first_synced_at")).alias("first_synced_at"),
-        F.array_union(F.coalesce(F.col("s.synced_versions"), F.array()),
-                      F.coalesce(F.col("b.synced_versions"), F.array())).alias("synced_versions"))
+    return version_rows(state.select(*incoming.columns).unionByName(incoming))
 
 
 def state_view(state: DataFrame) -> DataFrame:
-    return state.select("order_id", "synced_at", "first_synced_at",
-                        F.size("synced_versions").cast("bigint").alias("versions"), *_PAYLOAD)
+    """Per order: the values of its newest version, its first sync time and its number of versions.
+
+    One aggregation with partial aggregation: a much re-synced order is
+    combined map-side before the shuffle.
+    """
+    newest = F.max_by(F.struct(*[F.col(c) for c in _PAYLOAD]), F.col("synced_at"))
+    return state.groupBy("order_id").agg(
+        F.max("synced_at").alias("synced_at"), F.min("synced_at").alias("first_synced_at"),
+        F.count(F.lit(1)).alias("versions"), newest.alias("_newest"),
+    ).select("order_id", "synced_at", "first_synced_at", "versions", *[F.col(f"_newest.{c}").alias(c) for c in _PAYLOAD])
 
 
 class VersionedTable:

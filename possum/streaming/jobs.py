@@ -71,9 +71,10 @@ def stream_order_upsert(spark: SparkSession, location: str, source: str | None =
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the current state of every order up to date from the order export read as a stream.
 
-    Each micro-batch is merged into the newest snapshot (newer ``synced_at``
-    wins, sync times kept as a set) and written as the snapshot of that
-    batch id. A replayed batch id finds its snapshot committed and is
+    Each micro-batch's distinct versions are merged into the newest snapshot
+    (a set union of ``(order_id, synced_at)`` versions) and written as the
+    snapshot of that batch id; the current row of an order is its newest
+    version. A replayed batch id finds its snapshot committed and is
     skipped, so the final state equals one merge of the whole export.
     """
     root, ckpt = _locations(spark, "order_state_stream", location, target, checkpoint)
