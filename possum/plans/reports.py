@@ -153,20 +153,24 @@ def cancel_refund_rate(spark: SparkSession, location: str) -> DataFrame:
 def fulfilment_time_stats(spark: SparkSession, location: str) -> DataFrame:
     """Exact preparation-time statistics (placed to closed) per outlet and order type.
 
-    Percentiles are nearest-rank, found through per-minute counts so a busy
-    outlet is never sorted in one task.
+    Percentiles are nearest-rank over the exact durations, found through
+    per-minute, then per-second, then per-microsecond counts inside the target
+    buckets, so a busy outlet is never sorted in one task.
     """
     cur = current_orders(spark, location).where(
         (H.payment_status_order_variant() == "COMPLETED") & F.col("order_date").isNotNull()
         & F.col("closed_date").isNotNull())
-    m = cur.select("outlet_id", "order_type", ((F.unix_micros("closed_date") - F.unix_micros("order_date"))
-                                               / F.lit(60_000_000.0)).alias("minutes"))
+    micros = F.unix_micros("closed_date") - F.unix_micros("order_date")
+    m = cur.select("outlet_id", "order_type", micros.alias("micros"),
+                   (micros / F.lit(60_000_000.0)).alias("minutes"))
     stats = m.groupBy("outlet_id", "order_type").agg(
         F.count(F.lit(1)).alias("orders"), F.avg("minutes").alias("mean_minutes"), F.max("minutes").alias("max_minutes"))
-    pct = nearest_rank_percentiles(m, ["outlet_id", "order_type"], "minutes",
-                                   {"p50_minutes": 0.5, "p90_minutes": 0.9}, bucket=F.floor("minutes"))
+    pct = nearest_rank_percentiles(m, ["outlet_id", "order_type"], "micros", {"p50": 0.5, "p90": 0.9},
+                                   levels=[F.floor(F.col("micros") / 60_000_000), F.floor(F.col("micros") / 1_000_000)])
     return join_null_safe(stats, pct, ["outlet_id", "order_type"], "left").select(
-        "outlet_id", "order_type", "orders", "mean_minutes", "p50_minutes", "p90_minutes", "max_minutes")
+        "outlet_id", "order_type", "orders", "mean_minutes",
+        (F.col("p50") / F.lit(60_000_000.0)).alias("p50_minutes"),
+        (F.col("p90") / F.lit(60_000_000.0)).alias("p90_minutes"), "max_minutes")
 
 
 def basket_size_histogram(spark: SparkSession, location: str) -> DataFrame:
@@ -200,7 +204,8 @@ def sync_lag_report(spark: SparkSession, location: str) -> DataFrame:
     stats = o.groupBy("outlet_id").agg(F.count(F.lit(1)).alias("rows"),
                                        F.count(F.when(F.col("lag") > 1440, 1)).alias("late_rows"),
                                        F.max("lag").alias("max_lag_minutes"))
-    med = nearest_rank_percentiles(o, ["outlet_id"], "lag", {"median_lag_minutes": 0.5})
+    med = nearest_rank_percentiles(o, ["outlet_id"], "lag", {"median_lag_minutes": 0.5},
+                                   levels=[F.floor(F.col("lag") / 1440), F.floor(F.col("lag") / 60)])
     return join_null_safe(stats, med, ["outlet_id"], "left").select(
         "outlet_id", "rows", "late_rows", "max_lag_minutes",
         F.col("median_lag_minutes").cast("bigint").alias("median_lag_minutes"))
