@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from possum.functions import calendar
 from possum.operators import headers as H
-from possum.operators.joins import join_null_safe
+from possum.operators.joins import broadcast_if_bounded, join_null_safe
 from possum.plans import lines as line_jobs
 from possum.plans import reports
 from possum.plans.facts import order_fact
@@ -76,9 +76,11 @@ def product_pair_affinity(spark: SparkSession, location: str, min_orders: int =
                                                     F.col("freq").alias("together"))
     both = pairs.select(F.col("x").alias("item_a"), F.col("y").alias("item_b"), "together").unionByName(
         pairs.select(F.col("y").alias("item_a"), F.col("x").alias("item_b"), "together"))
+    # Frequent single items are bounded by the catalog; broadcast them only behind the row check.
+    singles = broadcast_if_bounded(singles)
     a = singles.select(F.col("item").alias("item_a"), F.col("cnt").alias("count_a"))
     c = singles.select(F.col("item").alias("item_b"), F.col("cnt").alias("count_b"))
-    j = both.join(F.broadcast(a), "item_a").join(F.broadcast(c), "item_b")
+    j = both.join(a, "item_a").join(c, "item_b")
     return j.select("item_a", "item_b", F.col("together").cast("bigint").alias("together"),
                     (F.col("together") / F.lit(n)).alias("support"),
                     (F.col("together") / F.col("count_a")).alias("confidence"),
