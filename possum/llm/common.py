@@ -43,9 +43,7 @@ def keyed(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def word_split(text: Column) -> Column:
     """The words of ``text``; an empty array for null, empty and blank texts."""
-    spaces = "\t\n\x0b\x0c\r"
-    one_kind = F.translate(F.coalesce(text, F.lit("")), spaces, " " * len(spaces))
-    return F.filter(F.split(one_kind, " "), lambda w: w != "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), WORD_BREAK), "")
 
 
 def numbered(df: DataFrame, group: Sequence[str], order: str, rows_per_part: int = 200_000) -> DataFrame:

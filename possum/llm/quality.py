@@ -13,26 +13,22 @@ from pyspark.sql import functions as F
 from possum.llm.common import table, word_split
 
 SYMBOLS = "#*$%&|<>"
-SPACES = " \t\n\x0b\x0c\r"
 
 
 def _count(text: Column, characters: str) -> Column:
     """How many of ``characters`` stand in ``text``."""
-    return F.length(text) - F.length(F.translate(text, characters, ""))
+    return F.regexp_count(text, F.lit(f"[{characters}]"))
 
 
 def bad_line(line: Column) -> Column:
     """Whether a line with words fails a rule.
 
-    * Symbols: more than one symbol of ``SYMBOLS`` for every 20 characters. This catches navigation bars
-      (``Home | News | Contact``) and markup or symbol noise.
-    * Shouting: no lower-case letter among at least 20 letters, or an exclamation mark for every
-      20 characters, as in banners and adverts.
+    * Symbols: more than one of ``SYMBOLS`` or ``!`` for every 20 characters. This catches navigation bars
+      (``Home | News | Contact``), markup or symbol noise, and adverts.
+    * Shouting: no lower-case letter among at least 20 letters, as in banners.
     """
-    size = F.length(line)
     letters = F.length(F.regexp_replace(line, r"[^\p{L}]", ""))
-    return ((20 * _count(line, SYMBOLS) > size) | (20 * _count(line, "!") > size)
-            | ((F.upper(line) == line) & (F.lower(line) != line) & (letters >= 20)))
+    return (20 * _count(line, SYMBOLS + "!") > F.length(line)) | (~line.rlike(r"\p{Ll}") & (letters >= 20))
 
 
 def with_measures(docs: DataFrame) -> DataFrame:
@@ -43,22 +39,23 @@ def with_measures(docs: DataFrame) -> DataFrame:
     in the text). Null, empty and blank texts have zeros.
     """
     text = F.coalesce("text", F.lit(""))
-    key = F.transform("_words", lambda w, i: F.when(i < F.size("_words") - 2, F.struct(
-        F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2)).alias("h"), i.alias("i"))))
+    windows = F.slice("_words", F.lit(1), F.greatest(F.size("_words") - 2, F.lit(0)))
+    key = F.transform(windows, lambda w, i: F.struct(
+        F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2)).alias("h"), i.alias("i")))
     again = F.filter("_sorted", lambda t, i: (t["h"] == F.get("_sorted", i - 1)["h"])
                      | (t["h"] == F.get("_sorted", i + 1)["h"]))
     # Each repeated window covers three words, less what the next one covers too.
     covered = F.aggregate(
         F.transform("_again", lambda p, i: F.least(F.lit(3), F.coalesce(F.get("_again", i + 1) - p, F.lit(3)))),
         F.lit(0).cast("long"), lambda a, x: a + x)
-    lines = F.filter(F.split(text, "\n"), lambda x: F.translate(x, SPACES, "") != "")
+    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     return (docs.withColumn("_words", word_split(F.col("text")))
             .withColumn("_lines", lines)
-            .withColumn("_sorted", F.array_sort(F.filter(key, lambda t: t.isNotNull())))
-            .withColumn("_again", F.array_sort(F.transform(again, lambda t: t["i"])))
+            .withColumn("_sorted", F.sort_array(key))
+            .withColumn("_again", F.sort_array(F.transform(again, lambda t: t["i"])))
             .withColumns({
                 "n_words": F.size("_words").cast("long"),
-                "word_chars": F.length(F.translate(text, SPACES, "")).cast("long"),
+                "word_chars": F.length(F.array_join("_words", "")).cast("long"),
                 "n_symbols": _count(text, SYMBOLS).cast("long"),
                 "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
                 "n_repeat_words": covered})
@@ -68,22 +65,22 @@ def with_measures(docs: DataFrame) -> DataFrame:
 def cleaned(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5, min_kept: float = 0.7) -> DataFrame:
     """``docs`` with the measures, ``base_failed``, ``kept`` and ``clean_text``.
 
-    ``clean_text`` is the text without failing lines and without repeats of an earlier line; a text that
-    loses no line stays as it is. ``base_failed``: fewer than ``min_words`` words, or more than
+    ``clean_text`` is the text without failing lines; a text that loses no line stays as it is. ``base_failed``: fewer than ``min_words`` words, or more than
     ``max_repeated`` of the words in repeated windows. ``kept``: not ``base_failed``, and ``clean_text`` has
     at least ``min_kept`` of the characters of the lines. Null, empty and blank texts are rejected.
     Columns of ``docs`` that have the name of a result are replaced.
     """
-    measured = with_measures(docs.withColumn("text", F.col("text").cast("string")))
-    good = F.filter("_lines", lambda x: ~bad_line(x))
-    share = lambda lines: F.aggregate(lines, F.lit(0).cast("long"), lambda a, x: a + F.length(x))
+    results = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    own = [c for c in docs.columns if c not in (*results, "base_failed", "kept", "clean_text")]
+    measured = with_measures(docs.select(*own).withColumn("text", F.col("text").cast("string"))).withColumn(
+        "_good", F.filter("_lines", lambda x: ~bad_line(x)))
+    size = lambda lines: F.aggregate(lines, F.lit(0).cast("long"), lambda a, x: a + F.length(x))
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    return (measured.withColumn("_good", good)
-            .withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & (share("_good") >= min_kept * share("_lines")))
-            .withColumn("clean_text", F.when(F.size("_good") == F.size("_lines"), F.col("text"))
-                        .otherwise(F.array_join("_good", "\n")))
-            .drop("_good", "_lines"))
+    clean = F.when(F.size("_good") == F.size("_lines"), F.col("text")).otherwise(F.array_join("_good", "\n"))
+    # As a generated row, the verdict is worked out once: a filter on it is not merged into the steps above.
+    return measured.select(*own, *results, F.inline(F.array(F.struct(
+        failed.alias("base_failed"), (~failed & (size("_good") >= min_kept * size("_lines"))).alias("kept"),
+        clean.alias("clean_text")))))
 
 
 def quality_verdicts(spark: SparkSession, location: str) -> DataFrame:
