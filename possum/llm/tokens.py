@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,10 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Words of Latin letters, which no tokenizer handled here splits further before its merges.
-_LATIN = re.compile(rb"(?: ?)(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
-# White space followed by a word gives its last space to the word and stands apart otherwise.
-_SPACED = re.compile(rb" ?[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+(?![^\x20\x09-\x0D])|[\x20\x09-\x0D]+")
+# A word of Latin letters, which no tokenizer handled here splits further before its merges.
+_LATIN = rb"(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+"
+_PLAIN = re.compile(rb" ?" + _LATIN)
+# Tokenizers split between a letter and a full stop or comma, so such words are looked up without it.
+_WORDS = re.compile(_LATIN + rb"(?![^\x20\x09-\x0D.,])|[^\x20\x09-\x0D]+")
+# White space before a word gives its last space to the word and stands apart otherwise.
+_SPACED = re.compile(rb" ?" + _LATIN + rb"(?![^\x20\x09-\x0D.,])| ?[^\x20\x09-\x0D]+"
+                     rb"|[\x20\x09-\x0D]+(?![^\x20\x09-\x0D])|[\x20\x09-\x0D]+")
+# Texts whose full stops and commas all stand between a letter and no other symbol can be cut there at once.
+_ENTANGLED = re.compile(rb"(?<![A-Za-z])(?<!\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])[.,]|[.,][^\x20\x09-\x0DA-Za-z0-9]")
+_UNEVEN = re.compile(rb"[\x09\x0b-\x0d]|[\x20\n][\x20\n]|^[\x20\n]|[\x20\n]\Z")
 _WIDE_SPACE = re.compile(
     rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
 
@@ -36,7 +44,7 @@ class WordIds(dict):
     drops white space and case.
     """
 
-    def __init__(self, path: str, spaced: bool, limit: int = 500_000):
+    def __init__(self, path: str, spaced: bool, limit: int = 300_000):
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
@@ -46,19 +54,17 @@ class WordIds(dict):
         letters = " " + "".join(map(chr, [*range(65, 91), *range(97, 123), *range(0xC0, 0x100)]))
         self.letters = {ord(c): level.pre_tokenize_str(c)[0][0] for c in letters}
 
-    def __missing__(self, word: bytes) -> bytes:
-        core = word.rstrip(b".,")
-        if len(core) < len(word) and _LATIN.fullmatch(core):
-            ids = self[core] + self[word[len(core):]]
-        elif _LATIN.fullmatch(word):
+    def __missing__(self, key: bytes) -> bytes:
+        word = b" " + key[1:] if key[:1] == b"\xff" else key
+        if _PLAIN.fullmatch(word):
             text = word.decode()
             text = (text if self.spaced else text.lower()).translate(self.letters)
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(text)], "<u4").tobytes()
+            ids = array("I", [t.id for t in self.tokenizer.model.tokenize(text)]).tobytes()
         else:
             ids = self.direct(word)
         if len(self) >= self.limit:
             self.clear()
-        self[word] = ids
+        self[key] = ids
         return ids
 
     def direct(self, text: bytes) -> bytes:
@@ -66,12 +72,22 @@ class WordIds(dict):
         return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: bytes | None) -> bytes:
+        """The ids of ``text``; null counts as empty."""
         text = text or b""
+        ids = self.__getitem__
         if not self.spaced:
-            return b"".join(map(self.__getitem__, text.split()))
+            # Lower case can turn other text into the name of a special token.
+            text = text if b"<|" in text else text.lower()
+            if _ENTANGLED.search(text):
+                return b"".join(map(ids, _WORDS.findall(text)))
+            return b"".join(map(ids, text.replace(b".", b" . ").replace(b",", b" , ").split()))
         if _WIDE_SPACE.search(text):
             return self.direct(text)
-        return b"".join(map(self.__getitem__, _SPACED.findall(text)))
+        if not text or _UNEVEN.search(text) or _ENTANGLED.search(text):
+            return b"".join(map(ids, _SPACED.findall(text)))
+        # Byte 255, which no text holds, stands for the space before a word.
+        words = text.replace(b" ", b" \xff").replace(b"\n", b" \n ").replace(b".", b" . ").replace(b",", b" , ")
+        return b"".join(map(ids, filter(None, words.split(b" "))))
 
 
 def encoded(docs: DataFrame, path: str, spaced: bool, end_id: int) -> DataFrame:

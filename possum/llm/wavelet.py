@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from possum.llm.binaryfiles import write_files
@@ -131,7 +131,7 @@ class WaveletMatrix:
 
 
 def write_shards(docs: DataFrame, path: str, tokenizer: str, spaced: bool = False, end_id: int = 1,
-                 shard_tokens: int = 4_000_000) -> None:
+                 shard_tokens: int = 2_000_000) -> None:
     """Encode ``docs`` in ascending ``doc_id`` order and write a file per ``shard_tokens`` tokens to ``path``.
 
     A document is never cut, so a shard may be longer by one document. Null texts are empty; null ids
@@ -163,8 +163,12 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, spaced: bool = Fals
     write_files(ordered.mapInArrow(run, "content binary"), "content", path)
 
 
-def read_shards(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id``, ``start`` (tokens of all documents before it), ``n_tokens`` and ``ids`` from the files in ``path``."""
+def read_shards(spark: SparkSession, path: str, columns: dict[str, Column]) -> DataFrame:
+    """Every document in the files in ``path``: ``doc_id``, ``start`` (tokens of all documents before it), ``n_tokens``.
+
+    ``columns`` are further columns, worked out from ``ids`` (binary, little-endian unsigned 32-bit) before rows are
+    shuffled; ``{"ids": F.col("ids")}`` returns the ids themselves.
+    """
     files = spark.read.format("binaryFile").load(path)
     name = F.col("_metadata.file_name")
     shard = (F.regexp_extract(name, r"part-(\d+)", 1).cast("long") * 1_000_000
@@ -193,13 +197,14 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
     # One row per file: the tokens of the shards before it.
     before = files.select(shard, "content").mapInArrow(sizes, "shard long, tokens long").select(
         "shard", (F.sum("tokens").over(Window.orderBy("shard")) - F.col("tokens")).alias("before"))
-    return files.select(shard, "content").mapInArrow(
-        run, "shard long, doc_id long, local long, n_tokens long, ids binary").join(before, "shard").select(
-        "doc_id", (F.col("before") + F.col("local")).alias("start"), "n_tokens", "ids")
+    found = files.select(shard, "content").mapInArrow(
+        run, "shard long, doc_id long, local long, n_tokens long, ids binary").withColumns(columns)
+    return found.select("shard", "doc_id", "local", "n_tokens", *columns).join(before, "shard").select(
+        "doc_id", (F.col("before") + F.col("local")).alias("start"), "n_tokens", *columns)
 
 
 def token_files(spark: SparkSession, location: str, tokenizers: str | None = None) -> DataFrame:
     """Where each document's tokens stand in the written shards, with a checksum of them as read back."""
     path = run_location(spark, "token-shards")
     write_shards(table(spark, location, "documents"), path, tokenizer_file("word_bpe_49k.json", tokenizers))
-    return read_shards(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return read_shards(spark, path, {"ids_crc32": F.crc32("ids")})
