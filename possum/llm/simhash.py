@@ -122,10 +122,10 @@ def links(values: DataFrame, max_bits: int) -> DataFrame:
     """``a``, ``b``: links that connect all distinct fingerprints within ``max_bits`` bits of each other."""
     index = values.select("fingerprint", F.explode(variants(F.col("fingerprint"), max_bits)).alias("key"))
     index = index.select("fingerprint", F.col("key.v").alias("v"), F.col("key.k").alias("k"))
-    shared = index.groupBy("v", "k").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("long")
+    crowded = index.groupBy("v", "k").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > BLOCK)
+    blocks = F.coalesce(F.ceil(F.col("n") / BLOCK), F.lit(1)).cast("long")
     own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks"))
-    tiles = index.join(shared, ["v", "k"]).withColumn("blocks", blocks).withColumn("own", own).select(
+    tiles = index.join(crowded, ["v", "k"], "left").withColumn("blocks", blocks).withColumn("own", own).select(
         "fingerprint", "v", "k", F.explode(F.transform(
             F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
             lambda o: F.least("own", o) * F.col("blocks") + F.greatest("own", o))).alias("tile"))
