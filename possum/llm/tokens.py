@@ -56,7 +56,9 @@ class WordIds(dict):
 
     def __missing__(self, key: bytes) -> bytes:
         word = b" " + key[1:] if key[:1] == b"\xff" else key
-        if _PLAIN.fullmatch(word):
+        if not self.spaced and word.isalpha():
+            ids = array("I", [t.id for t in self.tokenizer.model.tokenize(word.lower().decode())]).tobytes()
+        elif _PLAIN.fullmatch(word):
             text = word.decode()
             text = (text if self.spaced else text.lower()).translate(self.letters)
             ids = array("I", [t.id for t in self.tokenizer.model.tokenize(text)]).tobytes()

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from possum.llm.binaryfiles import write_files
-from possum.llm.common import table
+from possum.llm.common import staged, table
 from possum.llm.tokens import WordIds, tokenizer_file
 from possum.session import run_location
 
@@ -167,18 +167,13 @@ def read_shards(spark: SparkSession, path: str, columns: dict[str, Column]) -> D
     """Every document in the files in ``path``: ``doc_id``, ``start`` (tokens of all documents before it), ``n_tokens``.
 
     ``columns`` are further columns, worked out from ``ids`` (binary, little-endian unsigned 32-bit) before rows are
-    shuffled; ``{"ids": F.col("ids")}`` returns the ids themselves.
+    written and joined; ``{"ids": F.col("ids")}`` returns the ids themselves.
     """
     files = spark.read.format("binaryFile").load(path)
     name = F.col("_metadata.file_name")
     shard = (F.regexp_extract(name, r"part-(\d+)", 1).cast("long") * 1_000_000
              + F.regexp_extract(name, r"-c(\d+)\.", 1).cast("long")).alias("shard")
 
-    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            tokens = [struct.unpack_from(_HEAD, x.as_buffer())[2] for x in b.column(1)]
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(tokens, pa.int64())], ["shard", "tokens"])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for number, content in zip(b.column(0), b.column(1)):
@@ -194,12 +189,13 @@ def read_shards(spark: SparkSession, path: str, columns: dict[str, Column]) -> D
                         pa.array([ids[x:y].tobytes() for x, y in zip(starts[at:to], ends[at:to])], pa.binary())],
                         ["shard", "doc_id", "local", "n_tokens", "ids"])
 
+    found = staged(files.select(shard, "content").mapInArrow(
+        run, "shard long, doc_id long, local long, n_tokens long, ids binary").withColumns(columns).select(
+        "shard", "doc_id", "local", "n_tokens", *columns), "read-shards")
     # One row per file: the tokens of the shards before it.
-    before = files.select(shard, "content").mapInArrow(sizes, "shard long, tokens long").select(
-        "shard", (F.sum("tokens").over(Window.orderBy("shard")) - F.col("tokens")).alias("before"))
-    found = files.select(shard, "content").mapInArrow(
-        run, "shard long, doc_id long, local long, n_tokens long, ids binary").withColumns(columns)
-    return found.select("shard", "doc_id", "local", "n_tokens", *columns).join(before, "shard").select(
+    sizes = found.groupBy("shard").agg(F.max(F.col("local") + F.col("n_tokens")).alias("tokens"))
+    before = sizes.select("shard", (F.sum("tokens").over(Window.orderBy("shard")) - F.col("tokens")).alias("before"))
+    return found.join(before, "shard").select(
         "doc_id", (F.col("before") + F.col("local")).alias("start"), "n_tokens", *columns)
 
 
