@@ -22,11 +22,16 @@ def table(spark: SparkSession, location: str, name: str) -> DataFrame:
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to a folder of this run in the shared folder, and read back.
 
-    Later steps read the files instead of repeating the work, also after an executor is lost.
+    Later steps read the files instead of repeating the work, also after an executor is lost. The shuffle
+    files of the written plan are freed at once instead of whenever the driver collects its garbage.
     """
-    spark = df.sparkSession
-    path = run_location(spark, name)
-    df.write.option("compression", "zstd").parquet(path)
+    spark, clean = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    path, before = run_location(spark, name), spark.conf.get(clean)
+    spark.conf.set(clean, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(clean, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

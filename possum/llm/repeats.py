@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from possum.llm.common import WORD_BREAK, keyed, staged, table
 
@@ -132,13 +133,18 @@ def _pieces(docs: DataFrame, spans: DataFrame, window: int) -> DataFrame:
 
 
 def _marked(strings: DataFrame, window: int) -> DataFrame:
-    """``name`` and ``marks``: the windows of each distinct packed string that occur at least twice."""
+    """``name`` and ``marks``: the windows of each distinct packed string that occur at least twice.
+
+    A string without ``piece`` stands for the one window that ``name`` is the digest of.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, held = None, []
 
         def done() -> list[tuple]:
-            marks = repeated_windows([(p, n) for _, p, n in held], window)
-            return [(name, m) for (name, _, _), m in zip(held, marks) if m]
+            marks = repeated_windows([(p, n) for _, p, n in held if p is not None], window)
+            strings = [name for name, p, _ in held if p is not None]
+            alone = [(name, [0]) for name, p, n in held if p is None and n > 1]
+            return alone + [(name, m) for name, m in zip(strings, marks) if m]
 
         def batch(rows: list[tuple]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.binary()),
@@ -170,9 +176,7 @@ def repeated_starts(docs: DataFrame, window: int = 35) -> DataFrame:
         "minimiser", "first", "n", (F.col("times") > CROWDED).alias("crowded"))).alias("runs"))
     pieces = staged(_pieces(docs, spans, window), "packed-windows")
     strings = pieces.groupBy("bucket", "name").agg(F.count(F.lit(1)).alias("n"), F.max("piece").alias("piece"))
-    strings = staged(strings, "distinct-packed-windows")
-    marked = _marked(strings.where(F.col("piece").isNotNull()), window).unionByName(
-        strings.where(F.col("piece").isNull() & (F.col("n") > 1)).select("name", F.array(F.lit(0)).alias("marks")))
+    marked = staged(_marked(strings, window), "repeated-windows")
     return pieces.select("_id", "_body", "first", "name").join(marked, "name").groupBy("_id", "_body").agg(
         F.flatten(F.collect_list(F.transform("marks", lambda m: m + F.col("first")))).alias("starts"))
 
@@ -204,20 +208,25 @@ def without_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     """
     columns = [c for c in docs.columns if c != "n_removed"]
     rows = keyed(docs.select(*columns).withColumn("text", F.col("text").cast("string")))
-    cut = rows.select("_id", "_body", F.col("text")).join(repeated_starts(rows, window), ["_id", "_body"])
+    starts = staged(repeated_starts(rows, window), "repeated-starts")
+    at = columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found = [without_windows(t.as_py().encode(), s.as_py(), window) for t, s in zip(b.column(2), b.column(3))]
-            yield pa.RecordBatch.from_arrays([
-                b.column(0), b.column(1), pa.array([t.decode() for t, _ in found], pa.string()),
-                pa.array([n for _, n in found], pa.int64())], ["_id", "_body", "_kept", "n_removed"])
-
-    shorter = cut.dropDuplicates(["_id", "_body"]).mapInArrow(
-        run, "_id long, _body long, _kept string, n_removed long")
-    text = F.when(F.col("n_removed").isNotNull(), F.col("_kept")).otherwise(F.col("text")).alias("text")
-    return rows.join(shorter, ["_id", "_body"], "left").select(
-        *[text if c == "text" else c for c in columns], F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"))
+            texts, removed = [], []
+            for text, found in zip(b.column(at), b.column(len(columns))):
+                text, found, gone = text.as_py(), found.as_py(), 0
+                if found:
+                    kept, gone = without_windows(text.encode(), found, window)
+                    text = kept.decode()
+                texts.append(text)
+                removed.append(gone)
+            data = [*b.columns[:-1], pa.array(removed, pa.int64())]
+            data[at] = pa.array(texts, pa.string())
+            yield pa.RecordBatch.from_arrays(data, [*columns, "n_removed"])
+
+    kind = T.StructType([*rows.select(*columns).schema.fields, T.StructField("n_removed", T.LongType())])
+    return rows.join(starts, ["_id", "_body"], "left").select(*columns, "starts").mapInArrow(run, kind)
 
 
 def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
