@@ -36,10 +36,10 @@ def combinations(lengths: np.ndarray, window: int) -> np.ndarray:
     return np.concatenate(rows) if rows else np.zeros((0, 3), np.int64)
 
 
-def solve(mixes: np.ndarray, histogram: np.ndarray, rounds: int = 60, batch: int = 40) -> np.ndarray:
+def solve(mixes: np.ndarray, histogram: np.ndarray, rounds: int = 24, batch: int = 40) -> np.ndarray:
     """Repeat counts >= 0 of ``mixes`` that come closest to using up ``histogram`` (least squares).
 
-    An active-set method: it adds the combinations that would use up most of what is left, solves for the
+    Long pieces weigh more, since short ones left over still fit elsewhere. An active-set method: it adds the combinations that would use up most of what is left, solves for the
     chosen ones, and drops those that would go negative. It ends when no combination helps or after ``rounds``;
     what it then leaves over is packed greedily.
     """
@@ -48,22 +48,21 @@ def solve(mixes: np.ndarray, histogram: np.ndarray, rounds: int = 60, batch: int
     if not len(mixes):
         return counts
 
+    weight = np.arange(size) / size
+
     def matrix(columns: np.ndarray) -> np.ndarray:
         out = np.zeros((size, len(columns)))
         for k in range(3):
             np.add.at(out, (mixes[columns, k], np.arange(len(columns))), 1)
-        out[0] = 0
-        return out
+        return out * weight[:, None]
 
-    target = histogram.astype(float)
-    target[0] = 0
+    target = histogram * weight
     for _ in range(rounds):
-        left = target - matrix(chosen) @ counts[chosen]
-        left[0] = 0
+        left = weight * (target - matrix(chosen) @ counts[chosen])
         gain = left[mixes].sum(axis=1)
         gain[chosen] = 0
         best = np.argpartition(-gain, min(batch, len(gain) - 1))[:batch]
-        best = best[gain[best] > 0.5]
+        best = best[gain[best] > 0.1]
         if not len(best):
             break
         chosen = np.concatenate((chosen, best))
