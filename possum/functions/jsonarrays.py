@@ -21,8 +21,12 @@ def element_schema(fields: Iterable[str]) -> T.StructType:
 
 
 def elements(text: Column) -> Column:
-    """``array<string>`` of the element texts; NULL unless ``text`` is a JSON array."""
-    return F.from_json(text, T.ArrayType(T.StringType()))
+    """``array<string>`` of the element texts; NULL unless ``text`` is a JSON array.
+
+    The text is read as the value of a field, so anything behind the array makes it malformed.
+    """
+    whole = F.concat(F.lit('{"v":'), text, F.lit("}"))
+    return F.from_json(whole, "v array<string>", {"allowSingleQuotes": "false"}).getField("v")
 
 
 def parse_array(text: Column, fields: Iterable[str]) -> Column:
@@ -37,7 +41,7 @@ def parse_array(text: Column, fields: Iterable[str]) -> Column:
 
 def num(c: Column) -> Column:
     """A JSON value read as a number: numbers and quoted numbers count, anything else is NULL."""
-    return c.try_cast(T.DoubleType())
+    return F.when(c.rlike(r"^\s*-?\d+(\.\d+)?([eE][+-]?\d+)?\s*$"), c.try_cast(T.DoubleType()))
 
 
 def slot(arr: Column, k: int, field: str) -> Column:

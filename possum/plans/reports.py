@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from possum.functions import calendar
 from possum.functions.jsonarrays import element_schema, num
+from possum.functions.jsonarrays import elements as json_elements
 from possum.operators import headers as H
 from possum.operators import lines as L
 from possum.operators.joins import join_null_safe
@@ -243,7 +244,7 @@ _AMOUNT_KEYS = ("amount", "discount_amount", "promotion_amount")
 
 def _json_column_metrics(c: str) -> list[Column]:
     col = F.col(c)
-    elements = F.from_json(col, "array<string>")
+    elements = json_elements(col)
     amounts = element_schema(_AMOUNT_KEYS)
 
     def is_bad(e: Column) -> Column:
