@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+from collections import Counter
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -25,14 +26,14 @@ from pyspark.sql import functions as F
 
 from possum.functions import calendar
 from possum.operators import headers as H
-from possum.operators.joins import broadcast_if_bounded, join_null_safe
+from possum.operators.joins import join_null_safe
 from possum.plans import lines as line_jobs
 from possum.plans import reports
 from possum.plans.facts import order_fact
 from possum.plans.orders import current_orders
 from possum.rules import DEFAULT, Rules
 from possum.session import run_location, shared_dir
-from possum.sources import tables
+from possum.sources import publish, tables
 
 
 # --- market baskets ---------------------------------------------------------------------
@@ -45,46 +46,38 @@ def baskets(spark: SparkSession, location: str, prefix_length: int = 7) -> DataF
     return items.groupBy("order_id").agg(F.array_sort(F.collect_set("item")).alias("items"))
 
 
-def _itemsets(b: DataFrame, min_count: int, n: int) -> DataFrame:
-    """Every itemset contained in at least ``min_count`` of the ``n`` baskets, with its count."""
-    fp = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / n, minConfidence=1.0)
-    return fp.fit(b).freqItemsets
-
-
 def frequent_itemsets(spark: SparkSession, location: str, min_support: float = 0.005) -> DataFrame:
     """All SKU-prefix sets bought together in at least ``min_support`` of the orders, of any size."""
-    b = baskets(spark, location).cache()
+    b = publish.stage(baskets(spark, location), "baskets")
     n = b.count()
     if n == 0:
         return spark.createDataFrame([], "items array<string>, size int, baskets bigint, support double")
     min_count = max(1, math.ceil(min_support * n - 1e-9))
-    sets = _itemsets(b, min_count, n)
+    sets = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / n, minConfidence=1.0).fit(b).freqItemsets
     return sets.select(F.array_sort("items").alias("items"), F.size("items").cast("int").alias("size"),
                        F.col("freq").cast("bigint").alias("baskets"), (F.col("freq") / F.lit(n)).alias("support"))
 
 
 def product_pair_affinity(spark: SparkSession, location: str, min_orders: int = 20) -> DataFrame:
-    """Support, confidence and lift of ordered SKU-prefix pairs bought together in ``min_orders`` orders."""
-    b = baskets(spark, location).cache()
+    """Support, confidence and lift of ordered SKU-prefix pairs bought together in ``min_orders`` orders.
+
+    Items in fewer than ``min_orders`` baskets cannot be part of such a pair and go before pairs are formed.
+    Pairs are counted where they arise and only their counts are shuffled.
+    """
+    b = publish.stage(baskets(spark, location), "baskets")
     n = b.count()
-    if n == 0:
-        return spark.createDataFrame(
-            [], "item_a string, item_b string, together bigint, support double, confidence double, lift double")
-    sets = _itemsets(b, min_orders, n).where(F.size("items") <= 2).cache()
-    singles = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), F.col("freq").alias("cnt"))
-    pairs = sets.where(F.size("items") == 2).select(F.col("items")[0].alias("x"), F.col("items")[1].alias("y"),
-                                                    F.col("freq").alias("together"))
-    both = pairs.select(F.col("x").alias("item_a"), F.col("y").alias("item_b"), "together").unionByName(
-        pairs.select(F.col("y").alias("item_a"), F.col("x").alias("item_b"), "together"))
-    # Frequent single items are bounded by the catalog; broadcast them only behind the row check.
-    singles = broadcast_if_bounded(singles)
+    rows = b.select("order_id", F.explode("items").alias("item"))
+    singles = rows.groupBy("item").agg(F.count(F.lit(1)).alias("cnt")).where(F.col("cnt") >= min_orders)
+    often = rows.join(singles, "item").groupBy("order_id").agg(F.collect_list("item").alias("items"))
+    together = often.select(F.explode("items").alias("item_a"), "items").select(
+        "item_a", F.explode("items").alias("item_b")).where(F.col("item_a") != F.col("item_b")).groupBy(
+        "item_a", "item_b").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= min_orders)
     a = singles.select(F.col("item").alias("item_a"), F.col("cnt").alias("count_a"))
     c = singles.select(F.col("item").alias("item_b"), F.col("cnt").alias("count_b"))
-    j = both.join(a, "item_a").join(c, "item_b")
-    return j.select("item_a", "item_b", F.col("together").cast("bigint").alias("together"),
-                    (F.col("together") / F.lit(n)).alias("support"),
-                    (F.col("together") / F.col("count_a")).alias("confidence"),
-                    ((F.col("together") / F.col("count_a")) / (F.col("count_b") / F.lit(n))).alias("lift"))
+    return together.join(a, "item_a").join(c, "item_b").select(
+        "item_a", "item_b", "together", (F.col("together") / F.lit(n)).alias("support"),
+        (F.col("together") / F.col("count_a")).alias("confidence"),
+        ((F.col("together") / F.col("count_a")) / (F.col("count_b") / F.lit(n))).alias("lift"))
 
 
 # --- identities ---------------------------------------------------------------------------
@@ -217,31 +210,59 @@ def daily_units(spark: SparkSession, location: str) -> DataFrame:
         F.coalesce(F.sum("quantity"), F.lit(0.0)).alias("units"))
 
 
+def weekday_means(units: DataFrame, first: dt.date, end: dt.date) -> DataFrame:
+    """Mean units per (outlet, SKU, weekday) over all days from ``first`` to before ``end``.
+
+    Days without a sale count as 0. They are not written out as rows: the sum is divided by the number of such weekdays.
+    """
+    weekdays = Counter((first + dt.timedelta(days=i)).isoweekday() % 7 + 1 for i in range((end - first).days))
+    days = F.create_map(*[F.lit(x) for pair in sorted(weekdays.items()) for x in pair])
+    rows = units.where((F.col("day") >= F.lit(first)) & (F.col("day") < F.lit(end)))
+    return rows.groupBy("outlet_id", "sku", F.dayofweek("day").alias("dow")).agg(F.sum("units").alias("sum")).select(
+        "outlet_id", "sku", "dow", F.greatest(F.col("sum") / days[F.col("dow")], F.lit(0.0)).alias("mean"))
+
+
+def damping_factor(units: DataFrame, first: dt.date, start: dt.date, margin: float = 0.9) -> float:
+    """The largest factor on weekday means that clearly beat repeating last week in the 14 days before ``start``.
+
+    Most pairs sell on few days. There the absolute error alone would favour a forecast of 0 everywhere, which is
+    of no use, so the factor is as near to 1 as an error of at most ``margin`` times that of repeating a week allows.
+    One row of sums reaches the driver.
+    """
+    factors = [x / 20 for x in range(20, 9, -1)]
+    cut = start - dt.timedelta(days=14)
+    if first >= cut:
+        return factors[-1]
+    keys = ["outlet_id", "sku", "dow"]
+    week = weekday_means(units, cut - dt.timedelta(days=7), cut).withColumnRenamed("mean", "week")
+    model = join_null_safe(weekday_means(units, first, cut), week, keys, "left").fillna(0.0, ["week"])
+    sold = units.where((F.col("day") >= F.lit(cut)) & (F.col("day") < F.lit(start))).withColumn("dow", F.dayofweek("day"))
+    both = join_null_safe(sold, model, keys, "left").fillna(0.0, ["mean", "week"])
+    guesses = [F.col("week"), *[F.col("mean") * x for x in factors]]
+    # Each weekday comes twice in 14 days. A day without a sale adds the forecast itself to the error.
+    idle = model.agg(*[F.sum(g * 2).alias(f"e{i}") for i, g in enumerate(guesses)]).first()
+    hits = both.agg(*[F.sum(F.abs(g - F.col("units")) - g).alias(f"e{i}") for i, g in enumerate(guesses)]).first()
+    errors = [(a or 0.0) + (b or 0.0) for a, b in zip(idle, hits)]
+    return next((x for x, e in zip(factors, errors[1:]) if e <= margin * errors[0]), factors[-1])
+
+
 def demand_forecast_outlet_sku(spark: SparkSession, location: str, train_end: str = "2026-03-18",
-                               horizon_days: int = 14, history_weeks: int = 8) -> DataFrame:
+                               horizon_days: int = 14) -> DataFrame:
     """Daily units per outlet and SKU for ``horizon_days`` from ``train_end``.
 
-    The forecast for a day is the median of the same weekday over the last
-    ``history_weeks`` weeks of training (days without sales count as 0); the
-    median minimises absolute error and ignores one-off spikes. Every
-    (outlet, SKU) with a sale in training gets a row per forecast day.
+    The forecast for a day is the damped mean of the same weekday over all days before ``train_end``.
+    Every (outlet, SKU) with a sale in training gets a row per forecast day.
     """
     start = dt.date.fromisoformat(train_end)
-    first = start - dt.timedelta(days=7 * history_weeks)
-    units = daily_units(spark, location)
-    train = units.where(F.col("day") < F.lit(start))
+    train = publish.stage(daily_units(spark, location).where(F.col("day") < F.lit(start)), "daily-units")
+    first = train.agg(F.min("day")).first()[0] or start - dt.timedelta(days=7)
+    factor = damping_factor(train, first, start)
     pairs = train.where(F.col("units") != 0).select("outlet_id", "sku").distinct()
-    recent = units.where((F.col("day") >= F.lit(first)) & (F.col("day") < F.lit(start)))
-    grid = pairs.select("outlet_id", "sku", F.explode(F.sequence(F.lit(first), F.lit(start - dt.timedelta(days=1))))
-                        .alias("day"))
-    history = (join_null_safe(grid, recent, ["outlet_id", "sku", "day"], "left")
-               .select("outlet_id", "sku", F.dayofweek("day").alias("dow"), F.coalesce("units", F.lit(0.0)).alias("u")))
-    model = history.groupBy("outlet_id", "sku", "dow").agg(F.median("u").alias("forecast_units"))
     days = pairs.select("outlet_id", "sku", F.explode(F.sequence(
         F.lit(start), F.lit(start + dt.timedelta(days=horizon_days - 1)))).alias("day"))
-    out = join_null_safe(days.withColumn("dow", F.dayofweek("day")), model, ["outlet_id", "sku", "dow"], "left")
-    return out.select("outlet_id", "sku", "day",
-                      F.greatest(F.coalesce("forecast_units", F.lit(0.0)), F.lit(0.0)).alias("forecast_units"))
+    out = join_null_safe(days.withColumn("dow", F.dayofweek("day")), weekday_means(train, first, start),
+                         ["outlet_id", "sku", "dow"], "left")
+    return out.select("outlet_id", "sku", "day", (F.coalesce("mean", F.lit(0.0)) * factor).alias("forecast_units"))
 
 
 # --- risk ---------------------------------------------------------------------------------------------
@@ -292,7 +313,7 @@ def cancellation_risk_model(spark: SparkSession, location: str, cutoff: str = "2
                                 handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=[f"{c}_oh" for c in cats] + nums, outputCol="raw"))
     stages.append(StandardScaler(inputCol="raw", outputCol="features"))
-    stages.append(LogisticRegression(featuresCol="features", labelCol="label", regParam=0.0, maxIter=100))
+    stages.append(LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100))
     model = Pipeline(stages=stages).fit(train)
     return model.transform(score).select("order_id", vector_to_array("probability")[1].alias("risk"))
 
@@ -304,7 +325,8 @@ def customer_segments(spark: SparkSession, location: str, k: int = 5, seed: int
 
     Features are standardised, clustered with k-means, then refined with
     Lloyd steps until every customer sits in the segment of its nearest
-    segment mean. Only the ``k`` centroids (3 numbers each) reach the driver.
+    segment mean. No segment stays empty if there are ``k`` different customers.
+    Only the ``k`` centroids (3 numbers each) reach the driver.
     """
     s = reports.customer_summary(spark, location)
     raw = s.select("customerRefId", F.log1p("orders").alias("f0"),
@@ -319,28 +341,37 @@ def customer_segments(spark: SparkSession, location: str, k: int = 5, seed: int
     assembled = VectorAssembler(inputCols=["f0", "f1", "f2"], outputCol="features").transform(z)
     km = KMeans(k=k, seed=seed, maxIter=100, tol=1e-9, featuresCol="features", predictionCol="segment").fit(assembled)
     seg = km.transform(assembled).select("customerRefId", "f0", "f1", "f2", F.col("segment").cast("int"))
-    centers = [list(c) for c in km.clusterCenters()]
-    for _ in range(100):
+    while True:
         means = {r["segment"]: [r["c0"], r["c1"], r["c2"]] for r in
                  seg.groupBy("segment").agg(*[F.avg(f"f{i}").alias(f"c{i}") for i in range(3)]).collect()}
-        centers = [means.get(i, centers[i]) for i in range(k)]
+        empty = [i for i in range(k) if i not in means]
+        if empty:
+            # An empty segment starts again from the customer farthest from its own segment's mean.
+            far = seg.withColumn("_d", _own_distance(means)).where("_d > 0").orderBy(
+                F.desc("_d"), "customerRefId").limit(len(empty)).collect()
+            means.update({i: [r["f0"], r["f1"], r["f2"]] for i, r in zip(empty, far)})
         # Each step is checkpointed: the lineage stays one step deep and no
         # earlier step's copy of the customers is held in executor memory.
-        new = seg.withColumn("_new", _nearest(centers)).checkpoint()
+        new = seg.withColumn("_new", _nearest(means)).checkpoint()
         moved = new.where(F.col("_new") != F.col("segment")).limit(1).count()
         seg = new.select("customerRefId", "f0", "f1", "f2", F.col("_new").alias("segment"))
         if moved == 0:
-            break
-    return seg.select("customerRefId", "segment")
+            return seg.select("customerRefId", "segment")
+
+
+def _distance(center: list[float]) -> Column:
+    return sum(((F.col(f"f{i}") - F.lit(c)) ** 2 for i, c in enumerate(center)), F.lit(0.0))
+
+
+def _own_distance(centers: dict[int, list[float]]) -> Column:
+    return F.coalesce(*[F.when(F.col("segment") == i, _distance(c)) for i, c in centers.items()], F.lit(0.0))
 
 
-def _nearest(centers: list[list[float]]) -> Column:
-    dist = [sum((F.col(f"f{i}") - F.lit(c[i])) ** 2 for i in range(3)) for c in centers]
-    best, best_d = F.lit(0), dist[0]
-    for i in range(1, len(dist)):
-        best = F.when(dist[i] < best_d, F.lit(i)).otherwise(best)
-        best_d = F.least(best_d, dist[i])
-    return best.cast("int")
+def _nearest(centers: dict[int, list[float]]) -> Column:
+    """The segment with the nearest centre. Rounding alone moves nobody, so the steps come to an end."""
+    best = F.least(*[F.struct(_distance(c).alias("d"), F.lit(i).alias("i")) for i, c in sorted(centers.items())]) \
+        if len(centers) > 1 else F.struct(F.lit(0.0).alias("d"), F.col("segment").alias("i"))
+    return F.when(best["d"] < _own_distance(centers) - 1e-12, best["i"]).otherwise(F.col("segment")).cast("int")
 
 
 # --- recommendations -----------------------------------------------------------------------------------

@@ -63,80 +63,30 @@ def publish_order_fact_by_date(spark: SparkSession, location: str, target: str |
                                name: str = "fact_orders", rules: Rules = DEFAULT) -> DataFrame:
     """Write the order fact partitioned by ``localDate`` and report each partition's row count.
 
-    Only the partitions present in the new fact are replaced, so rewriting the
-    same input leaves the table unchanged. The table is registered as ``name``.
+    The table then holds exactly the new fact, also when an order has moved to another date.
+    Rewriting the same input leaves it unchanged. The table is registered as ``name``.
     """
     fact = order_fact(spark, location, rules)
     target = target or publish.default_target(spark, "fact_orders", location)
-    publish.write_partitions(fact, target, "localDate")
-    publish.register(spark, name, target, fact)
-    table = publish.read_partitioned(spark, target, fact)
+    publish.write_build(fact, target, "localDate")
+    table = publish.read_published(spark, target, fact, "localDate")
+    table.createOrReplaceTempView(name)
     return table.groupBy("localDate").agg(F.count(F.lit(1)).alias("rows"))
 
 
-class _RefreshRun:
-    """Progress of one incremental refresh: a staging copy and one marker per committed partition.
-
-    Markers live in ``<target>/_refresh/<since>/run-<n>``; a run without its
-    ``_COMPLETE`` marker is resumed by the next call instead of starting over.
-    """
-
-    def __init__(self, spark: SparkSession, target: str, since: str):
-        self.fs = Storage(spark)
-        base = os.path.join(target.rstrip("/") + "_refresh", since)
-        runs = [n for n in self.fs.list_names(base) if n.startswith("run-")]
-        last = runs[-1] if runs else None
-        if last and not self.fs.exists(os.path.join(base, last, "_COMPLETE")):
-            self.dir = os.path.join(base, last)
-        else:
-            number = int(last[4:]) + 1 if last else 1
-            self.dir = os.path.join(base, f"run-{number:06d}")
-            self.fs.mkdirs(self.dir)
-        self.staging = os.path.join(self.dir, "staging")
-
-    def staged(self) -> bool:
-        return self.fs.exists(os.path.join(self.staging, "_SUCCESS"))
-
-    def partitions(self) -> list[str]:
-        return [n for n in self.fs.list_names(self.staging) if n.startswith("localDate=")]
-
-    def committed(self, partition: str) -> bool:
-        return self.fs.exists(os.path.join(self.dir, "done", partition))
-
-    def mark_committed(self, partition: str) -> None:
-        self.fs.touch(os.path.join(self.dir, "done", partition))
-
-    def finish(self) -> None:
-        self.fs.touch(os.path.join(self.dir, "_COMPLETE"))
-
-
 def incremental_order_fact_refresh(spark: SparkSession, location: str, since: str = "2026-03-01",
                                    target: str | None = None, rules: Rules = DEFAULT) -> DataFrame:
     """Rebuild the published order fact for local dates on or after ``since`` only.
 
-    The new rows are first staged in one job. Each date partition is then
-    committed by its own dynamic-overwrite job, and a marker is written after
-    each commit; a restart after a stop resumes the unfinished run, skips the
-    committed partitions and rewrites the rest, so no partition is missing,
-    doubled or mixed. Partitions before ``since`` are never touched.
+    All these dates are replaced at once when the write is complete, so a refresh that stops midway leaves the
+    table as it was, and the next one reads the source as it is then. Dates before ``since`` are not touched.
     """
     target = target or publish.default_target(spark, "fact_orders", location)
+    first = dt.date.fromisoformat(since)
     fact = order_fact(spark, location, rules)
-    run = _RefreshRun(spark, target, since)
-    if not run.staged():
-        recent = fact.where(F.col("localDate") >= F.lit(dt.date.fromisoformat(since)))
-        recent.write.mode("overwrite").partitionBy("localDate").parquet(run.staging)
-    staged = spark.read.schema(fact.schema).parquet(run.staging).select(*fact.columns)
-    for part in run.partitions():
-        if run.committed(part):
-            continue
-        day = dt.date.fromisoformat(part.split("=", 1)[1])
-        publish.write_partitions(staged.where(F.col("localDate") == F.lit(day)), target, "localDate")
-        run.mark_committed(part)
-    run.finish()
-    table = publish.read_partitioned(spark, target, fact)
-    return table.where(F.col("localDate") >= F.lit(dt.date.fromisoformat(since))).select(
-        "refId", "localDate", "total", "paymentStatus")
+    publish.write_build(fact.where(F.col("localDate") >= F.lit(first)), target, "localDate", first)
+    table = publish.read_published(spark, target, fact, "localDate")
+    return table.where(F.col("localDate") >= F.lit(first)).select("refId", "localDate", "total", "paymentStatus")
 
 
 # --- current state of re-synced orders ------------------------------------------------------------

@@ -40,9 +40,9 @@ def fact_orders(spark: SparkSession, location: str, target: str | None = None,
     """
     fact = order_fact(spark, location, rules)
     target = target or publish.default_target(spark, "fact_orders", location)
-    publish.write_partitions(fact, target, "localDate")
-    publish.register(spark, "fact_orders", target, fact)
-    table = publish.read_partitioned(spark, target, fact)
+    publish.write_build(fact, target, "localDate")
+    table = publish.read_published(spark, target, fact, "localDate")
+    table.createOrReplaceTempView("fact_orders")
     return facts.presentation_order(table.select(*ORDER_FACT_REPORT_COLUMNS), "orders")
 
 

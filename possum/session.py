@@ -7,25 +7,25 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are planned for. ``requireAllClusterKeysForCoPartition``
-# off lets joins on (order_id, ...) reuse the order_id partitioning the item
-# fact already has instead of shuffling again.
+# Settings the jobs are planned for.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.session.timeZone": "UTC",
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "possum",
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app_name: str = "possum",
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings (the Spark UI stays off)."""
-    b = (SparkSession.builder.master(master).appName(app_name)
-         .config("spark.ui.enabled", "false")
-         .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
+    """A session with the recommended settings (the Spark UI stays off).
+
+    Without ``shuffle_partitions`` a local session takes 8, and a cluster keeps its own setting.
+    """
+    b = SparkSession.builder.master(master).appName(app_name).config("spark.ui.enabled", "false")
+    if shuffle_partitions or master.startswith("local"):
+        b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions or 8))
     for k, v in {**RECOMMENDED_CONF, **(extra or {})}.items():
         b = b.config(k, v)
     return b.getOrCreate()
@@ -35,13 +35,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for written tables and checkpoints.
 
     This is ``spark.checkpoint.dir`` as set on the session (or on the
-    SparkContext). When neither is set, a ``possum`` folder under the
-    session's warehouse directory is chosen and registered as the checkpoint
-    directory, so ``DataFrame.checkpoint()`` works too.
+    SparkContext). When neither is set, a local session uses a ``possum`` folder under
+    its warehouse directory, registered as the checkpoint directory so that
+    ``DataFrame.checkpoint()`` works too. A cluster must name a folder that all its machines share.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if d:
         return d
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     if warehouse.startswith("file:"):
         warehouse = warehouse[len("file:"):]

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from possum.session import output_location
+from possum.session import output_location, run_location
+from possum.sources.storage import Storage
 
 
 def source_key(location: str) -> str:
@@ -19,22 +22,48 @@ def default_target(spark: SparkSession, name: str, location: str) -> str:
     return os.path.join(output_location(spark, name), source_key(location))
 
 
-def write_partitions(df: DataFrame, target: str, partition_by: str) -> None:
-    """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it contains.
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a new folder of this run and read back, for work that several steps read."""
+    path = run_location(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _builds(spark: SparkSession, target: str) -> list[str]:
+    return [n for n in Storage(spark).list_names(target) if n.startswith("build-")]
 
-    Spark stages the files of each task and commits them with the job, and a
-    dynamic overwrite swaps in only the partition folders present in ``df``,
-    so rewriting the same input leaves the table unchanged.
-    """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_by).parquet(target))
 
+def write_build(df: DataFrame, target: str, date_column: str, since: dt.date | None = None) -> None:
+    """Publish ``df``, partitioned by ``date_column``, as the newest build of the table at ``target``.
+
+    The build replaces all dates from ``since`` on, or the whole table, so a date that ``df`` no longer has
+    vanishes from the table. It counts from the moment Spark marks the write as complete. A stopped
+    run therefore changes nothing, and tables read earlier keep their files. Rows are dealt by date before
+    writing; Spark splits large dates and joins small ones, so the number of files follows the amount of data.
+    """
+    builds = _builds(df.sparkSession, target)
+    number = int(builds[-1].split("-")[1]) + 1 if builds else 1
+    path = os.path.join(target, f"build-{number:08d}-from-{since or 'start'}")
+    df.hint("rebalance", date_column).write.partitionBy(date_column).parquet(path)
 
-def read_partitioned(spark: SparkSession, target: str, like: DataFrame) -> DataFrame:
-    """Read a published table with the schema of ``like`` (partition column typed, not inferred)."""
-    return spark.read.schema(like.schema).parquet(target).select(*like.columns)
 
+def read_published(spark: SparkSession, target: str, like: DataFrame, date_column: str) -> DataFrame:
+    """The published table at ``target`` with the columns of ``like``: each date from the newest build that covers it.
 
-def register(spark: SparkSession, name: str, target: str, like: DataFrame) -> None:
-    """Make the table at ``target`` readable as ``name`` in the session catalog."""
-    spark.read.schema(like.schema).parquet(target).select(*like.columns).createOrReplaceTempView(name)
+    Rows without a date come from the newest build of the whole table.
+    """
+    storage, day = Storage(spark), F.col(date_column)
+    found, until = spark.createDataFrame([], like.schema), None
+    for name in reversed(_builds(spark, target)):
+        path = os.path.join(target, name)
+        if not storage.exists(os.path.join(path, "_SUCCESS")):
+            continue
+        rows = spark.read.schema(like.schema).parquet(path).select(*like.columns)
+        since = name.split("-from-")[1]
+        if since == "start":
+            return found.unionByName(rows if until is None else rows.where(day.isNull() | (day < F.lit(until))))
+        first = dt.date.fromisoformat(since)
+        if until is None or first < until:
+            found = found.unionByName(rows if until is None else rows.where(day < F.lit(until)))
+            until = first
+    return found

@@ -52,6 +52,19 @@ def test_pair_affinity_matches_pair_counts(spark, sf001, baskets):
         assert r.lift == pytest.approx((c / single[a]) / (single[b] / n))
 
 
+def test_pair_affinity_of_few_and_of_wide_baskets(spark, monkeypatch):
+    def rows(n, width):
+        items = [f"sku{i:04d}" for i in range(width)]
+        return lambda *_: spark.createDataFrame([(str(i), items) for i in range(n)], "order_id string, items array<string>")
+
+    monkeypatch.setattr(analytics, "baskets", rows(2, 3))
+    assert analytics.product_pair_affinity(spark, "").collect() == []
+    monkeypatch.setattr(analytics, "baskets", rows(25, 40))
+    found = analytics.product_pair_affinity(spark, "").collect()
+    assert len(found) == 40 * 39
+    assert {(r.together, r.support, r.confidence, r.lift) for r in found} == {(25, 1.0, 1.0, 1.0)}
+
+
 def test_identity_resolution_matches_union_find(spark, sf001):
     rows = duck(sf001).sql("""
         SELECT customer_id, nullif(lower(trim(customer_email)), '') AS e,
@@ -164,6 +177,7 @@ def test_forecast_beats_repeating_last_week(spark, sf001):
         err_naive += abs(naive - a)
         total += a
     assert err_model / total <= err_naive / total
+    assert sum(r.forecast_units for r in fc) >= total / 2
 
 
 def test_risk_scores_are_calibrated_to_the_training_rate(spark, sf001):

@@ -4,10 +4,11 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from possum.plans import extracts, facts
-from possum.sources import schemas, tables
+from possum.sources import publish, schemas, tables
 from possum.streaming import jobs as streaming
 from possum.streaming import reference_sql as stream_sql
 from tests.frames import assert_same_rows, duck
@@ -66,23 +67,61 @@ def test_version_merge_is_order_and_replay_independent(spark, sf001):
     assert_same_rows(got, expected)
 
 
-def test_incremental_refresh_resumes_an_interrupted_run(spark, sf001, tmp_path):
+def _export(spark, sf001, folder, moved=None, without=None):
+    """Three orders of the export; ``moved`` gets a newer version two days later, ``without`` is left out."""
+    rows = spark.read.schema(schemas.ORDERS).parquet(tables.table_path(sf001, "pos_orders"))
+    rows = rows.where(F.col("order_date").isNotNull()).dropDuplicates(["order_id"])
+    rows = rows.orderBy("order_id").limit(3).withColumns({
+        "order_id": F.element_at(F.array(F.lit("A"), F.lit("B"), F.lit("C")),
+                                 F.row_number().over(Window.orderBy("order_id"))),
+        "order_date": F.lit("2026-03-03 05:00:00").cast("timestamp"),
+        "synced_at": F.lit("2026-03-04 00:00:00").cast("timestamp")})
+    newer = rows.where(F.col("order_id") == F.lit(moved)).withColumns({
+        "order_date": F.lit("2026-03-05 05:00:00").cast("timestamp"),
+        "synced_at": F.lit("2026-03-06 00:00:00").cast("timestamp")})
+    rows = rows.unionByName(newer).where(~F.col("order_id").eqNullSafe(F.lit(without)))
+    rows.write.parquet(os.path.join(folder, "pos_orders.parquet"))
+    return folder
+
+
+def _days(df):
+    return sorted((r.refId, r.localDate.day) for r in df.collect())
+
+
+def test_an_order_that_moves_leaves_its_old_date(spark, sf001, tmp_path):
+    before = _export(spark, sf001, str(tmp_path / "before"))
+    after = _export(spark, sf001, str(tmp_path / "after"), moved="B", without="A")
+    target = str(tmp_path / "fact")
+    first = facts.fact_orders(spark, before, target=target)
+    assert _days(first) == [("A", 3), ("B", 3), ("C", 3)]
+    assert _days(extracts.incremental_order_fact_refresh(spark, after, target=target)) == [("B", 5), ("C", 3)]
+    assert _days(facts.fact_orders(spark, after, target=target)) == [("B", 5), ("C", 3)]
+    report = extracts.publish_order_fact_by_date(spark, after, target=target).collect()
+    assert sorted((r.localDate.day, r.rows) for r in report) == [(3, 1), (5, 1)]
+    assert _days(first) == [("A", 3), ("B", 3), ("C", 3)], "a table read earlier keeps its rows"
+
+
+def test_refresh_after_an_interrupted_one_reads_the_source_again(spark, sf001, tmp_path):
+    target = str(tmp_path / "fact")
+    facts.fact_orders(spark, _export(spark, sf001, str(tmp_path / "a")), target=target)
+    # A refresh that stopped leaves files but no mark of completion.
+    stopped = os.path.join(target, "build-00000002-from-2026-03-01")
+    facts.order_fact(spark, str(tmp_path / "a")).write.partitionBy("localDate").parquet(stopped)
+    os.remove(os.path.join(stopped, "_SUCCESS"))
+    changed = _export(spark, sf001, str(tmp_path / "b"), without="B")
+    assert _days(extracts.incremental_order_fact_refresh(spark, changed, target=target)) == [("A", 3), ("C", 3)]
+
+
+def test_refresh_leaves_earlier_dates_and_equals_the_fact_after(spark, sf001, tmp_path):
     target = str(tmp_path / "fact")
-    extracts.publish_order_fact_by_date(spark, sf001, target=target)
-    # Interrupt a refresh after staging and one committed partition.
-    run = extracts._RefreshRun(spark, target, "2026-03-01")
     fact = facts.order_fact(spark, sf001)
-    fact.where(F.col("localDate") >= F.lit("2026-03-01").cast("date")).write.partitionBy("localDate") \
-        .parquet(run.staging)
-    first = run.partitions()[0]
-    run.mark_committed(first)
+    extracts.publish_order_fact_by_date(spark, sf001, target=target)
     out = extracts.incremental_order_fact_refresh(spark, sf001, target=target)
     expected = fact.where(F.col("localDate") >= F.lit("2026-03-01").cast("date")).select(
         "refId", "localDate", "total", "paymentStatus")
     assert_same_rows(out.toPandas(), expected.toPandas())
-    full = spark.read.schema(fact.schema).parquet(target)
-    assert full.count() == fact.count()
-    assert full.select("refId").distinct().count() == fact.count()
+    full = publish.read_published(spark, target, fact, "localDate")
+    assert full.count() == full.select("refId").distinct().count() == fact.count()
 
 
 def test_publish_twice_leaves_the_table_unchanged(spark, sf001, tmp_path):
@@ -90,7 +129,8 @@ def test_publish_twice_leaves_the_table_unchanged(spark, sf001, tmp_path):
     first = extracts.publish_order_fact_by_date(spark, sf001, target=target).toPandas()
     second = extracts.publish_order_fact_by_date(spark, sf001, target=target).toPandas()
     assert_same_rows(first, second)
-    assert spark.read.parquet(target).count() == facts.order_fact(spark, sf001).count()
+    fact = facts.order_fact(spark, sf001)
+    assert publish.read_published(spark, target, fact, "localDate").count() == fact.count()
 
 
 def test_validation_splits_every_row(spark, odd, tmp_path):
