@@ -15,7 +15,6 @@ block of 512 bits (unsigned 32-bit) and the bits, padded to whole blocks.
 from __future__ import annotations
 
 import struct
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
