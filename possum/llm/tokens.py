@@ -2,7 +2,7 @@
 
 Byte-pair encoding never joins tokens across the pieces a tokenizer first splits a text into, so a text's
 ids are the ids of its words in a row. Texts repeat their words, so each process keeps the ids of words
-it has seen, up to a bound, and asks the tokenizers library for new words only.
+it has seen, up to a bound and from one task to the next, and asks the tokenizers library for new words only.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,9 @@ _WORDS = re.compile(_LATIN + rb"(?![^\x20\x09-\x0D.,])|[^\x20\x09-\x0D]+")
 _SPACED = re.compile(rb" ?" + _LATIN + rb"(?![^\x20\x09-\x0D.,])| ?[^\x20\x09-\x0D]+"
                      rb"|[\x20\x09-\x0D]+(?![^\x20\x09-\x0D])|[\x20\x09-\x0D]+")
 # Texts whose full stops and commas all stand between a letter and no other symbol can be cut there at once.
-_ENTANGLED = re.compile(rb"(?<![A-Za-z])(?<!\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])[.,]|[.,][^\x20\x09-\x0DA-Za-z0-9]")
-_UNEVEN = re.compile(rb"[\x09\x0b-\x0d]|[\x20\n][\x20\n]|^[\x20\n]|[\x20\n]\Z")
+_ENTANGLED = re.compile(rb"[.,](?:(?<![A-Za-z][.,])(?<!\xc3[\x80-\x96\x98-\xb6\xb8-\xbf][.,])|[^\x20\x09-\x0DA-Za-z0-9])")
+# Texts with none of these, and no white space at either end, have one space or line break between words.
+_UNEVEN = (b"  ", b"\n\n", b" \n", b"\n ", b"\t", b"\x0b", b"\x0c", b"\r")
 _WIDE_SPACE = re.compile(
     rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
 
@@ -44,7 +46,7 @@ class WordIds(dict):
     drops white space and case.
     """
 
-    def __init__(self, path: str, spaced: bool, limit: int = 300_000):
+    def __init__(self, path: str, spaced: bool, limit: int = 1_000_000):
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
@@ -85,17 +87,23 @@ class WordIds(dict):
             return b"".join(map(ids, text.replace(b".", b" . ").replace(b",", b" , ").split()))
         if _WIDE_SPACE.search(text):
             return self.direct(text)
-        if not text or _UNEVEN.search(text) or _ENTANGLED.search(text):
+        if text != text.strip() or any(map(text.__contains__, _UNEVEN)) or _ENTANGLED.search(text):
             return b"".join(map(ids, _SPACED.findall(text)))
         # Byte 255, which no text holds, stands for the space before a word.
         words = text.replace(b" ", b" \xff").replace(b"\n", b" \n ").replace(b".", b" . ").replace(b",", b" , ")
         return b"".join(map(ids, filter(None, words.split(b" "))))
 
 
+@cache
+def known_words(path: str, spaced: bool) -> WordIds:
+    """The ids this process has found so far; Spark runs many tasks in one Python worker."""
+    return WordIds(path, spaced)
+
+
 def encoded(docs: DataFrame, path: str, spaced: bool, end_id: int) -> DataFrame:
     """``doc_id`` and ``ids`` (binary, little-endian unsigned 32-bit) of every row, each ending with ``end_id``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = WordIds(path, spaced), np.array([end_id], "<u4").tobytes()
+        words, end = known_words(path, spaced), np.array([end_id], "<u4").tobytes()
         for b in batches:
             for at in range(0, b.num_rows, 1000):
                 part = b.slice(at, 1000)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from possum.llm.binaryfiles import write_files
 from possum.llm.common import staged, table
-from possum.llm.tokens import WordIds, tokenizer_file
+from possum.llm.tokens import known_words, tokenizer_file
 from possum.session import run_location
 
 BLOCK = 512
@@ -137,7 +137,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, spaced: bool = Fals
     come first. Every document ends with ``end_id``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = WordIds(tokenizer, spaced), np.array([end_id], "<u4").tobytes()
+        words, end = known_words(tokenizer, spaced), np.array([end_id], "<u4").tobytes()
         names, held, size = [], [], 0
 
         def shard() -> pa.RecordBatch:
