@@ -14,6 +14,9 @@ from possum.llm.common import table, word_split
 
 SYMBOLS = "#*$%&|<>"
 
+# Amounts (``$5``, ``20%``) and single exclamation marks belong to normal sentences.
+_NOISE = r"[#*&|<>]|(?<!\d)%|\$(?!\d)|!(?=!)|(?<=!)!"
+
 
 def _count(text: Column, characters: str) -> Column:
     """How many of ``characters`` stand in ``text``."""
@@ -23,12 +26,14 @@ def _count(text: Column, characters: str) -> Column:
 def bad_line(line: Column) -> Column:
     """Whether a line with words fails a rule.
 
-    * Symbols: more than one of ``SYMBOLS`` or ``!`` for every 20 characters. This catches navigation bars
-      (``Home | News | Contact``), markup or symbol noise, and adverts.
-    * Shouting: no lower-case letter among at least 20 letters, as in banners.
+    * Symbols: at least three groups of symbols, and more than one symbol for every 20 characters. This catches
+      navigation bars (``Home | News | Contact | Shop``), markup or symbol noise, and adverts.
+    * Shouting: at least 20 letters, four fifths of them upper-case, as in banners. Scripts without case never shout.
     """
-    letters = F.length(F.regexp_replace(line, r"[^\p{L}]", ""))
-    return (20 * _count(line, SYMBOLS + "!") > F.length(line)) | (~line.rlike(r"\p{Ll}") & (letters >= 20))
+    letters = F.regexp_count(line, F.lit(r"\p{L}"))
+    noisy = (20 * F.regexp_count(line, F.lit(_NOISE)) > F.length(line)) & (
+        F.regexp_count(line, F.lit(f"(?:{_NOISE})+")) >= 3)
+    return noisy | ((letters >= 20) & (5 * F.regexp_count(line, F.lit(r"\p{Lu}")) >= 4 * letters))
 
 
 def with_measures(docs: DataFrame) -> DataFrame:

@@ -104,6 +104,16 @@ def test_quality_measures_and_lines(spark, docs, rows, empty):
     assert quality.cleaned(empty).count() == 0
 
 
+def test_clean_lines_of_any_script_stay(spark):
+    """The lines are made up."""
+    good = ["هذا نص عادي مكتوب باللغة العربية", "यह हिन्दी में लिखा एक सामान्य वाक्य है", "이것은 한국어로 쓰인 아주 평범한 문장이고 길이도 충분합니다",
+            "这是一个用中文写成的完全正常的句子没有任何大写字母或者小写字母", "Stop!", "No! No! No!", "# Title", "### Part", "* milk", "**Note**",
+            "Tea $3, cake $4, pie $5", "NASA", "Up 5%, 6% and 7%"]
+    bad = ["BUY YOUR NEW WATCHES HERE TODAY", "Home | News | Contact | Shop", "ab### cd$$$ ef%%% gh***", "Wow!! Cheap!! Now!!"]
+    lines = spark.createDataFrame([(x,) for x in good + bad], "line string")
+    assert [r.line for r in lines.where(quality.bad_line(F.col("line"))).collect()] == bad
+
+
 @pytest.mark.parametrize("name, spaced", [("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)])
 def test_word_ids_equal_the_tokenizers(name, spaced):
     rnd = random.Random(2)
