@@ -28,14 +28,14 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each near-duplicate group, the one with the smallest id.
-
-    Of rows that share an id one stays; rows without an id count as one id.
-    """
-    groups = simhash.near_duplicates(docs)
-    stays = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.coalesce("doc_id", F.lit(-(2 ** 63)).cast("long")).alias("_id")).distinct()
-    return keyed(docs).join(stays, "_id").dropDuplicates(["_id"]).select(*docs.columns)
+    """Keeps one document of each near-duplicate group, the one with the smallest id; ids may be null or repeated."""
+    # The key is written before it is used, so that every later read of a row finds the same one.
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    first = F.struct(F.col("id").isNull().alias("unnamed"), "id", "_row")
+    stays = groups.withColumnRenamed("doc_id", "_row").join(rows.select("_row", F.col("doc_id").alias("id")), "_row") \
+        .groupBy("component_id").agg(F.min(first).alias("first")).select("first._row")
+    return rows.join(stays, "_row").select(*docs.columns)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
