@@ -47,8 +47,8 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that contain a benchmark item."""
     found = tiling.leaks(docs, table(spark, sf_dir, "benchmark"))
-    leaked = found.select(F.coalesce("doc_id", F.lit(-(2 ** 63)).cast("long")).alias("_id")).distinct()
-    return keyed(docs).join(leaked, "_id", "left_anti").select(*docs.columns)
+    leaked = found.select(F.coalesce("doc_id", F.lit(-(2 ** 63)).cast("long")).alias("_id"), "_body").distinct()
+    return keyed(docs).join(leaked, ["_id", "_body"], "left_anti").select(*docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -95,7 +95,9 @@ def _bitmap(items: DataFrame) -> np.ndarray:
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.6) -> DataFrame:
-    """``doc_id``, ``item_id``, ``n_item_words``, ``n_covered`` and ``coverage`` of every leaked item.
+    """``doc_id``, ``_body``, ``item_id``, ``n_item_words``, ``n_covered`` and ``coverage`` of every leaked item.
+
+    ``_body`` is the hash of the document's text that ``keyed`` gives, since different texts may share an id.
 
     A pair is returned when tiles cover at least ``coverage`` of the item's words. Items with fewer than
     ``LEAST`` words, null and empty texts match nothing. Repeated rows give one pair. Ids may be null.
@@ -145,18 +147,18 @@ def leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.6) -> DataF
     def tiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             covered = [sum(t[3] for t in tiles(item.encode().split(), [p.encode().split() for p in passages]))
-                       for item, passages in zip(b.column(2).to_pylist(), b.column(4).to_pylist())]
-            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), b.column(3), pa.array(covered, pa.int64())],
-                                             ["doc_id", "item_id", "n_item_words", "n_covered"])
+                       for item, passages in zip(b.column(3).to_pylist(), b.column(5).to_pylist())]
+            yield pa.RecordBatch.from_arrays([*(b.column(k) for k in (0, 1, 2, 4)), pa.array(covered, pa.int64())],
+                                             ["doc_id", "_body", "item_id", "n_item_words", "n_covered"])
 
     mine = hits.select(F.col("doc_id").alias("_d"), F.col("_body").alias("_b"), "passages")
     full = pairs.join(mine, F.col("doc_id").eqNullSafe(F.col("_d")) & (F.col("_body") == F.col("_b"))).select(
-        "doc_id", "item_id", "item", "n_item_words", "passages")
+        "doc_id", "_body", "item_id", "item", "n_item_words", "passages")
     share = F.col("n_covered") / F.col("n_item_words")
-    return full.mapInArrow(tiled, "doc_id long, item_id long, n_item_words long, n_covered long").withColumn(
+    return full.mapInArrow(tiled, "doc_id long, _body long, item_id long, n_item_words long, n_covered long").withColumn(
         "coverage", share).where(F.col("coverage") >= coverage).distinct()
 
 
 def leaked_items(spark: SparkSession, location: str) -> DataFrame:
     """Benchmark items found in documents, with the share of the item's words that the document covers."""
-    return leaks(table(spark, location, "documents"), table(spark, location, "benchmark"))
+    return leaks(table(spark, location, "documents"), table(spark, location, "benchmark")).drop("_body").distinct()

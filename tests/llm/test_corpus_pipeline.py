@@ -14,3 +14,12 @@ def test_different_texts_without_an_own_id_stay(spark):
     rows = [(None, a), (None, b), (None, b), (7, c), (7, d), (9, c), (3, e), (None, e)]
     found = corpus_pipeline.near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
     assert sorted(((r.doc_id or 0, r.text) for r in found)) == sorted([(0, a), (0, b), (7, c), (7, d), (3, e)])
+
+
+def test_only_the_leaked_text_of_an_id_goes(spark, tmp_path):
+    rnd = random.Random(12)
+    item, a, b, c, d = (sentence(rnd, 40) for _ in range(5))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, f"{a} {item}"), (None, b), (7, f"{c} {item}"), (7, d)]
+    found = corpus_pipeline.decontamination(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path)).collect()
+    assert sorted(((r.doc_id or 0, r.text) for r in found)) == sorted([(0, b), (7, d)])
