@@ -7,6 +7,9 @@ base rules, or when its words mostly repeat.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,24 @@ SYMBOLS = "#*$%&|<>"
 # Amounts (``$5``, ``20%``) and single exclamation marks belong to normal sentences.
 _NOISE = r"[#*&|<>]|(?<!\d)%|\$(?!\d)|!(?=!)|(?<=!)!"
 
+# Phrases that pages repeat around their text, in English, German, French and Spanish.
+_PHRASES = "|".join((
+    r"all rights reserved|alle rechte vorbehalten|tous droits réservés|todos los derechos reservados",
+    r"(?:we|(?:this|our) (?:web ?)?site) uses? cookies|accept (?:all )?cookies|(?:cookie|privacy) (?:policy|settings|preferences)",
+    r"(?:wir verwenden|diese (?:webseite|website|seite) verwendet) cookies|datenschutzerklärung",
+    r"(?:nous utilisons|ce site utilise) des cookies|politique de confidentialité",
+    r"(?:utilizamos|este sitio(?: web)? (?:utiliza|usa)) cookies|política de privacidad",
+    r"(?:subscribe|sign up)(?: now| today)? (?:to|for) (?:our|the) (?:\w+ )?newsletter|newsletter abonnieren",
+    r"(?:abonnez-vous|inscrivez-vous) à (?:notre|la) newsletter|suscríbe(?:te|se) a nuestr[ao] (?:newsletter|boletín)",
+    r"click here (?:to|for)|skip to (?:main )?content|enable javascript|share (?:this )?on (?:facebook|twitter|x)\b",
+    r"terms (?:of (?:use|service)|and conditions) apply|back to top"))
+# Such a line has little besides the phrase; a longer one may be an article about it.
+_BOILERPLATE = rf"(?iu)^.{{0,40}}(?<![\p{{L}}])(?:{_PHRASES}).{{0,80}}$"
+
+# A menu entry: one to three words from a capital on, without closing punctuation. Scripts without spaces have none.
+_ENTRY = r"^\p{Lu}\S{0,19}(?: \S{1,20}){0,2}(?<=[\p{L}\p{N}])\s*$"
+_MENU = 5
+
 
 def _count(text: Column, characters: str) -> Column:
     """How many of ``characters`` stand in ``text``."""
@@ -28,12 +49,13 @@ def bad_line(line: Column) -> Column:
 
     * Symbols: at least three groups of symbols, and more than one symbol for every 20 characters. This catches
       navigation bars (``Home | News | Contact | Shop``), markup or symbol noise, and adverts.
+    * Boilerplate: a short line with a phrase such as "all rights reserved" or "we use cookies".
     * Shouting: at least 20 letters, four fifths of them upper-case, as in banners. Scripts without case never shout.
     """
     letters = F.regexp_count(line, F.lit(r"\p{L}"))
     noisy = (20 * F.regexp_count(line, F.lit(_NOISE)) > F.length(line)) & (
         F.regexp_count(line, F.lit(f"(?:{_NOISE})+")) >= 3)
-    return noisy | ((letters >= 20) & (5 * F.regexp_count(line, F.lit(r"\p{Lu}")) >= 4 * letters))
+    return noisy | line.rlike(_BOILERPLATE) | ((letters >= 20) & (5 * F.regexp_count(line, F.lit(r"\p{Lu}")) >= 4 * letters))
 
 
 def with_measures(docs: DataFrame) -> DataFrame:
@@ -70,7 +92,8 @@ def with_measures(docs: DataFrame) -> DataFrame:
 def cleaned(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5, min_kept: float = 0.7) -> DataFrame:
     """``docs`` with the measures, ``base_failed``, ``kept`` and ``clean_text``.
 
-    ``clean_text`` is the text without failing lines; a text that loses no line stays as it is. ``base_failed``: fewer than ``min_words`` words, or more than
+    ``clean_text`` is the text without failing lines and menus (``_MENU`` and more short lines in a row that end without
+    punctuation); a text that loses no line stays as it is. ``base_failed``: fewer than ``min_words`` words, or more than
     ``max_repeated`` of the words in repeated windows. ``kept``: not ``base_failed``, and ``clean_text`` has
     at least ``min_kept`` of the characters of the lines. Null, empty and blank texts are rejected.
     Columns of ``docs`` that have the name of a result are replaced.
@@ -78,7 +101,10 @@ def cleaned(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5, min
     results = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     own = [c for c in docs.columns if c not in (*results, "base_failed", "kept", "clean_text")]
     measured = with_measures(docs.select(*own).withColumn("text", F.col("text").cast("string"))).withColumn(
-        "_good", F.filter("_lines", lambda x: ~bad_line(x)))
+        "_entry", F.transform("_lines", lambda x: x.rlike(_ENTRY))).withColumn(
+        "_menu", F.transform("_entry", lambda x, i: reduce(and_, (F.get("_entry", i + k) for k in range(1, _MENU)), x))).withColumn(
+        "_good", F.filter("_lines", lambda x, i: ~(bad_line(x) | F.coalesce(
+            reduce(or_, (F.get("_menu", i - k) for k in range(_MENU))), F.lit(False)))))
     size = lambda lines: F.aggregate(lines, F.lit(0).cast("long"), lambda a, x: a + F.length(x))
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     clean = F.when(F.size("_good") == F.size("_lines"), F.col("text")).otherwise(F.array_join("_good", "\n"))

@@ -258,3 +258,16 @@ def test_licence_copies_are_recognised(spark, docs, empty):
     found = licences.scanned(spark.createDataFrame(texts, "doc_id long, text string"), known).orderBy("doc_id").collect()
     assert [(r.license_id, r.notices) for r in found] == [("MIT", []), (None, []), (None, ["MIT"]), (None, [])]
     assert licences.scanned(docs, known).count() == docs.count() and licences.scanned(empty, known).count() == 0
+
+
+def test_boilerplate_and_menus_are_removed(spark):
+    """The page is made up."""
+    body = [sentence(random.Random(k), 70).capitalize() + "." for k in range(3)]
+    junk = ["Home", "News", "About us", "Contact", "Terms of service", "Log in"]
+    notes = ["© 2020 Example. All rights reserved.", "We use cookies to improve your visit.", "Subscribe to our newsletter!",
+             "Diese Website verwendet Cookies."]
+    kept = ["A Title", body[1], "* Milk", "* Eggs", "* Bread", "* Salt", "* Tea", body[2]]
+    docs = spark.createDataFrame([(1, "\n".join([*junk, body[0], *kept, *notes])), (2, "\n".join(notes * 9))], "doc_id long, text string")
+    page, only = quality.cleaned(docs).orderBy("doc_id").collect()
+    assert page.kept and page.clean_text.split("\n") == [body[0], *kept]
+    assert not only.kept and only.clean_text == ""
