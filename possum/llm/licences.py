@@ -31,8 +31,9 @@ NOTICES = {
     "MIT": "Released under the MIT License.",
 }
 
-# Lines that only name the licence or its owner.
-_OWN_LINES = (r"(?im)^\W*(?:(?:copyright|\(c\)|©)[^\n]*|all rights reserved\W*"
+# Lines that only name the licence or its owner. Sentences may wrap before "copyright", and "(c)" may number a clause.
+_OWN_LINES = (r"(?im)^\W*(?:copyright\W*(?:\(c\)|©|year\b|yyyy|\d{4})[^\n]*"
+              r"|(?:\(c\)|©|\bc\))\W*(?:copyright\b\W*)?(?:year\b|yyyy|\d{4})[^\n]*|all rights reserved\W*"
               r"|(?:the )?(?:mit|isc|zlib|bsd [23]-clause|zero-clause bsd)(?: licen[sc]e)?(?: \([^)\n]*\))?\W*)$")
 
 

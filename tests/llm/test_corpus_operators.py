@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import os
 import random
+import textwrap
 import zlib
 from collections import Counter
 
@@ -271,3 +272,11 @@ def test_boilerplate_and_menus_are_removed(spark):
     page, only = quality.cleaned(docs).orderBy("doc_id").collect()
     assert page.kept and page.clean_text.split("\n") == [body[0], *kept]
     assert not only.kept and only.clean_text == ""
+
+
+@pytest.mark.parametrize("name", ["ISC", "BSD-2-Clause", "BSD-3-Clause", "MIT"])
+def test_wrapped_licences_are_recognised(spark, name):
+    text = licences.resources.files(licences.__package__).joinpath(f"licences/{name}.txt").read_text()
+    wrapped = [(w, "\n\n".join(textwrap.fill(p, w) for p in text.split("\n\n"))) for w in range(50, 90)]
+    found = licences.scanned(spark.createDataFrame(wrapped, "doc_id long, text string"), licences.known(spark)).collect()
+    assert {r.license_id for r in found} == {name}
