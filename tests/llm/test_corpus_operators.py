@@ -280,3 +280,24 @@ def test_wrapped_licences_are_recognised(spark, name):
     wrapped = [(w, "\n\n".join(textwrap.fill(p, w) for p in text.split("\n\n"))) for w in range(50, 90)]
     found = licences.scanned(spark.createDataFrame(wrapped, "doc_id long, text string"), licences.known(spark)).collect()
     assert {r.license_id for r in found} == {name}
+
+
+def test_full_texts_and_usual_statements_are_recognised(spark):
+    """The statements are made up in the forms that projects use."""
+    folder = licences.resources.files(licences.__package__).joinpath("licences")
+    full = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0"]
+    texts = ["\n".join(map(str.strip, folder.joinpath(f"{x}.txt").read_text().upper().split("\n"))) for x in full]
+    texts[0] = texts[0].replace("[YYYY] [NAME OF COPYRIGHT OWNER]", "2020 Some One")
+    texts[2] = texts[2][:texts[2].index("END OF TERMS")]
+    said = {"Licensed under the MIT License.": ["MIT"], "SPDX-License-Identifier: MIT": ["MIT"],
+            "# SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"], "Distributed under GPLv3, see LICENSE.": ["GPL-3.0"],
+            "Licensed under the Apache License,\n# Version 2.0 (the License)": ["Apache-2.0"],
+            "modify it under the terms of the GNU Lesser General Public License as published by\nthe Free Software "
+            "Foundation; either version 2.1 of the License": ["LGPL-2.1"],
+            "Available under MIT or Apache-2.0.": ["Apache-2.0", "MIT"], "License: BSD 3-Clause": ["BSD-3-Clause"],
+            "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"], "Released under the Mozilla Public Licence 2.0": ["MPL-2.0"],
+            "It is not licensed under the MIT License.": [], "He was released under a bridge.": []}
+    docs = spark.createDataFrame(list(enumerate([*texts, *said])), "doc_id long, text string")
+    found = licences.scanned(docs, licences.known(spark)).orderBy("doc_id").collect()
+    assert [r.license_id for r in found[:len(full)]] == full
+    assert {t: r.notices for t, r in zip(said, found[len(full):])} == said
