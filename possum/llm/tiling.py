@@ -105,15 +105,17 @@ def leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.6) -> DataF
     def item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             words = [tokens(t.as_py()) for t in b.column(1)]
+            found = [np.unique(seeds(w), return_counts=True) for w in words]
             yield pa.RecordBatch.from_arrays([
                 b.column(0), pa.array([b" ".join(w).decode() for w in words], pa.string()), pa.array(list(map(len, words)), pa.int64()),
-                pa.array([np.unique(seeds(w)).view(np.int64) for w in words], pa.list_(pa.int64()))],
-                ["item_id", "item", "n_item_words", "seeds"])
+                pa.array([s.view(np.int64) for s, _ in found], pa.list_(pa.int64())),
+                pa.array([n for _, n in found], pa.list_(pa.int64()))],
+                ["item_id", "item", "n_item_words", "seeds", "times"])
 
     items = staged(benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
-                   .distinct().mapInArrow(item_seeds, "item_id long, item string, n_item_words long, seeds array<long>"),
+                   .distinct().mapInArrow(item_seeds, "item_id long, item string, n_item_words long, seeds array<long>, times array<long>"),
                    "benchmark-items")
-    item_seed = items.select("item_id", "item", "n_item_words", F.explode("seeds").alias("seed"))
+    item_seed = items.select("item_id", "item", "n_item_words", F.inline(F.arrays_zip("seeds", "times")).alias("seed", "times"))
     bits = docs.sparkSession.sparkContext.broadcast(_bitmap(item_seed))
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,10 +140,10 @@ def leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.6) -> DataF
     rows = keyed(docs.select("doc_id", F.col("text").cast("string").alias("text")))
     hits = staged(rows.select(F.col("doc_id").cast("long"), "_body", "text").mapInArrow(
         shared, "doc_id long, _body long, passages array<string>, seeds array<long>"), "benchmark-passages")
-    # A seed covers at most LEAST words, so fewer shared seeds than this cannot reach the coverage.
+    # Each place of a seed in the item covers at most LEAST words, so fewer shared places cannot reach the coverage.
     pairs = hits.select("doc_id", "_body", F.explode("seeds").alias("seed")).join(item_seed, "seed").groupBy(
         "doc_id", "_body", "item_id", "item").agg(
-        F.count(F.lit(1)).alias("n"), F.first("n_item_words").alias("n_item_words")).where(
+        F.sum("times").alias("n"), F.first("n_item_words").alias("n_item_words")).where(
         F.col("n") * LEAST >= coverage * F.col("n_item_words")).drop("n")
 
     def tiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

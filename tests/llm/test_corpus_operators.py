@@ -301,3 +301,10 @@ def test_full_texts_and_usual_statements_are_recognised(spark):
     found = licences.scanned(docs, licences.known(spark)).orderBy("doc_id").collect()
     assert [r.license_id for r in found[:len(full)]] == full
     assert {t: r.notices for t, r in zip(said, found[len(full):])} == said
+
+
+def test_copies_of_repetitive_items_are_found(spark):
+    item = "row row row your boat " * 12
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = spark.createDataFrame([(5, f"{sentence(random.Random(3))} {item}")], "doc_id long, text string")
+    assert [(r.doc_id, r.item_id, r.n_covered) for r in tiling.leaks(docs, items).collect()] == [(5, 1, 60)]
