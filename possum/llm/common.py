@@ -66,3 +66,19 @@ def numbered(df: DataFrame, group: Sequence[str], order: str, rows_per_part: int
     local = F.row_number().over(Window.partitionBy(*group, "_part").orderBy(order)) - 1
     return cut.withColumn("_local", local).join(before, [*group, "_part"]).withColumn(
         "_rank", F.col("_before") + F.col("_local")).drop("_part", "_local", "_before")
+
+
+def in_order(df: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+    """``df`` as a written table with ``_rank``: the place 0, 1, 2, ... of each row within ``group`` by ``order``.
+
+    Rows are dealt by range, so a group that holds most rows spreads over many tasks. Row numbers follow the order
+    inside a task, and one count per task and group says where each begins. ``group`` has no nulls.
+    """
+    keys = [group, *order]
+    rows = staged(df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumns(
+        {"_row": F.monotonically_increasing_id(), "_part": F.spark_partition_id()}), "ordered-rows")
+    parts = rows.groupBy(group, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    before = F.sum("_n").over(Window.partitionBy(group).orderBy("_part")) - F.col("_n")
+    starts = parts.select(group, "_part", (before - F.col("_first")).alias("_shift"))
+    return rows.join(starts, [group, "_part"]).withColumn("_rank", F.col("_row") + F.col("_shift")) \
+        .drop("_row", "_part", "_shift")

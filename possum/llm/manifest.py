@@ -14,11 +14,11 @@ from __future__ import annotations
 from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from possum.llm.common import staged
+from possum.llm.common import in_order, staged
 
 RUN, LEVELS = 3, 7
 WIDTH = RUN ** LEVELS
@@ -36,22 +36,6 @@ def leaf_digest(**replaced: Column) -> Column:
     return F.sha2(F.concat(*parts), 256)
 
 
-def ranked(leaves: DataFrame, order: list[str]) -> DataFrame:
-    """``leaves`` as a written table with ``_rank``, their place 0, 1, 2, ... within ``_tree`` by ``order``.
-
-    Rows are dealt by range, so a tree that holds most rows spreads over many tasks. Row numbers follow the order
-    inside a task, and one count per task and tree says where each begins.
-    """
-    keys = ["_tree", *order]
-    rows = staged(leaves.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumns(
-        {"_row": F.monotonically_increasing_id(), "_part": F.spark_partition_id()}), "ordered-leaves")
-    parts = rows.groupBy("_tree", "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
-    before = F.sum("_n").over(Window.partitionBy("_tree").orderBy("_part")) - F.col("_n")
-    starts = parts.select("_tree", "_part", (before - F.col("_first")).alias("_shift"))
-    return rows.join(starts, ["_tree", "_part"]).withColumn("_rank", F.col("_row") + F.col("_shift")) \
-        .drop("_row", "_part", "_shift")
-
-
 def subtree(digests: list[str], levels: int) -> tuple[str, dict[str, list[str]]]:
     """The top over ``digests`` after ``levels`` levels, and the children of every digest on the way."""
     records = {}
@@ -164,10 +148,10 @@ def with_proofs(leaves: DataFrame) -> DataFrame:
     are ordered by digest, so any order of the input gives the same root. An empty table gives an empty result.
     """
     own = leaves.select(*[c for c in leaves.columns if not c.startswith("_") and c not in ("subroot", "root", "path")])
-    nodes = ranked(own.withColumns({"_digest": F.col("leaf"), "_tree": F.coalesce(
-        F.concat(F.lit("="), F.col("source")), F.lit(""))}), ["doc_id", "leaf"])
+    nodes = in_order(own.withColumns({"_digest": F.col("leaf"), "_tree": F.coalesce(
+        F.concat(F.lit("="), F.col("source")), F.lit(""))}), "_tree", ["doc_id", "leaf"])
     bands, subroots = _grown(nodes)
-    sources = ranked(subroots.select(F.lit("").alias("_tree"), F.col("_tree").alias("name"), "_digest"), ["name"])
+    sources = in_order(subroots.select(F.lit("").alias("_tree"), F.col("_tree").alias("name"), "_digest"), "_tree", ["name"])
     upper_bands, root = _grown(sources)
     root = root.select("_digest").head()
     none = F.array().cast(PATH)
