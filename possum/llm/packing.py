@@ -127,8 +127,8 @@ def packing_plan(histogram: np.ndarray, window: int) -> list[tuple[list[int], in
 def placed(pieces: DataFrame, window: int = 1024) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset`` in it.
 
-    ``pieces`` is a written table with ``doc_id``, ``start`` and ``length`` (between 1 and ``window``); other columns
-    come along. Only the histogram of lengths, at most ``window`` rows, reaches the driver.
+    ``pieces`` is a written table with ``length`` (between 1 and ``window``) and ``_piece``, a number of its own for each
+    row; other columns come along. Only the histogram of lengths, at most ``window`` rows, reaches the driver.
     """
     histogram = np.zeros(window + 1, np.int64)
     for row in pieces.groupBy("length").count().collect():
@@ -143,24 +143,22 @@ def placed(pieces: DataFrame, window: int = 1024) -> DataFrame:
             offset += x
         sequence += times
     tables = {x: np.array(rows, np.int64) for x, rows in slots.items()}
-    names = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    at = names.index("length")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            lengths, ranks = b.column(at).to_numpy(), b.column(len(names)).to_numpy()
+            lengths, ranks = b.column(1).to_numpy(), b.column(2).to_numpy()
             place = np.zeros((len(ranks), 2), np.int64)
             for x in np.unique(lengths):
                 own, slot = lengths == x, tables[int(x)]
                 row = slot[np.searchsorted(slot[:, 0], ranks[own], side="right") - 1]
                 place[own] = np.stack([row[:, 1] + ranks[own] - row[:, 0], row[:, 2]], axis=1)
-            yield pa.RecordBatch.from_arrays([*b.columns[:-1], pa.array(place[:, 0]), pa.array(place[:, 1])],
-                                             [*names, "sequence_id", "offset"])
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(place[:, 0]), pa.array(place[:, 1])],
+                                             ["_piece", "sequence_id", "offset"])
 
-    ranked = numbered(pieces.select(*names).withColumn("_piece", F.struct("doc_id", "start")), ["length"], "_piece")
-    kind = T.StructType([*pieces.select(*names).schema.fields, T.StructField("sequence_id", T.LongType()),
-                         T.StructField("offset", T.LongType())])
-    return ranked.select(*names, "_rank").mapInArrow(run, kind)
+    # Only keys and lengths are ranked, so the ids of a piece travel once and never through Python.
+    places = numbered(pieces.select("_piece", "length"), ["length"], "_piece").select("_piece", "length", "_rank") \
+        .mapInArrow(run, "_piece long, sequence_id long, offset long")
+    return pieces.drop("sequence_id", "offset").join(places, "_piece").drop("_piece")
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, window: int = 1024, end_id: int = 0) -> DataFrame:
@@ -185,7 +183,8 @@ def packed(docs: DataFrame, tokenizer: str, window: int = 1024, with_ids: bool =
     table gives an empty result.
     """
     pieces = token_pieces(docs, tokenizer, window).withColumn("ids_crc32", F.crc32("ids"))
-    return placed(staged(pieces if with_ids else pieces.drop("ids"), "token-pieces"), window)
+    kept = pieces if with_ids else pieces.drop("ids")
+    return placed(staged(kept.withColumn("_piece", F.monotonically_increasing_id()), "token-pieces"), window)
 
 
 def sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:

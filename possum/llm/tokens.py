@@ -46,8 +46,10 @@ class WordIds(dict):
     drops white space and case.
     """
 
-    def __init__(self, path: str, spaced: bool, limit: int = 1_000_000):
+    def __init__(self, path: str, spaced: bool, limit: int = 200_000):
         super().__init__()
+        # Words of the generation before; those used again move up, the others go when this one is full too.
+        self.older: dict[bytes, bytes] = {}
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
@@ -57,20 +59,26 @@ class WordIds(dict):
         self.letters = {ord(c): level.pre_tokenize_str(c)[0][0] for c in letters}
 
     def __missing__(self, key: bytes) -> bytes:
-        word = b" " + key[1:] if key[:1] == b"\xff" else key
-        if not self.spaced and word.isalpha():
-            ids = array("I", [t.id for t in self.tokenizer.model.tokenize(word.lower().decode())]).tobytes()
-        elif _PLAIN.fullmatch(word):
-            text = word.decode()
-            text = (text if self.spaced else text.lower()).translate(self.letters)
-            ids = array("I", [t.id for t in self.tokenizer.model.tokenize(text)]).tobytes()
-        else:
-            ids = self.direct(word)
         if len(self) >= self.limit:
+            self.older = dict(self)
             self.clear()
+        ids = self.older.get(key)
+        if ids is None:
+            ids = self.looked_up(key)
         self[key] = ids
         return ids
 
+    def looked_up(self, key: bytes) -> bytes:
+        """The tokenizer's ids of a word; byte 255 at its start stands for a space."""
+        word = b" " + key[1:] if key[:1] == b"\xff" else key
+        if not self.spaced and word.isalpha():
+            return array("I", [t.id for t in self.tokenizer.model.tokenize(word.lower().decode())]).tobytes()
+        if _PLAIN.fullmatch(word):
+            text = word.decode()
+            text = (text if self.spaced else text.lower()).translate(self.letters)
+            return array("I", [t.id for t in self.tokenizer.model.tokenize(text)]).tobytes()
+        return self.direct(word)
+
     def direct(self, text: bytes) -> bytes:
         """The ids that the tokenizer gives for the whole of ``text``."""
         return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
