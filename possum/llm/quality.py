@@ -37,6 +37,15 @@ _BOILERPLATE = rf"(?iu)^.{{0,40}}(?<![\p{{L}}])(?:{_PHRASES}).{{0,80}}$"
 # A menu entry: one to three words from a capital on, without closing punctuation. Scripts without spaces have none.
 _ENTRY = r"^\p{Lu}\S{0,19}(?: \S{1,20}){0,2}(?<=[\p{L}\p{N}])\s*$"
 _MENU = 5
+# Entries that menus have and lists of names do not, in English, German, French and Spanish.
+_PLACES = (r"(?iu)^(?:home|news|about(?: us)?|contact(?: us)?|log ?in|sign (?:in|up)|register|search|sitemap|shop|blog|faq|help|"
+           r"support|careers|products|services|privacy(?: policy)?|terms(?: of (?:use|service))?|my account|cart|start(?:seite)?|"
+           r"impressum|kontakt|über uns|anmelden|suche|datenschutz|accueil|actualités|à propos|connexion|recherche|inicio|"
+           r"noticias|contacto|acerca de|iniciar sesión|buscar)\s*$")
+
+# Lines of program code, and rows of tables, may hold many symbols.
+_CODE = (r"[;{}]\s*$|^\s*(?://|/\*|\*/|#\s*(?:include|define|undef|pragma|if|ifn?def|else|endif)\b|@\w+|template\s*<|"
+         r"(?:if|for|while|return|switch)\b.*[()])|\w(?:::|->)\w|^\s*\|.*\|\s*$")
 
 
 def _count(text: Column, characters: str) -> Column:
@@ -44,18 +53,24 @@ def _count(text: Column, characters: str) -> Column:
     return F.regexp_count(text, F.lit(f"[{characters}]"))
 
 
+def _written(line: Column) -> Column:
+    """Whether a line has a word."""
+    return line.rlike(r"[^\x20\x09-\x0D]")
+
+
 def bad_line(line: Column) -> Column:
     """Whether a line with words fails a rule.
 
     * Symbols: at least three groups of symbols, and more than one symbol for every 20 characters. This catches
-      navigation bars (``Home | News | Contact | Shop``), markup or symbol noise, and adverts.
+      navigation bars (``Home | News | Contact | Shop``), markup or symbol noise, and adverts. Program code and table
+      rows are let through.
     * Boilerplate: a short line with a phrase such as "all rights reserved" or "we use cookies".
     * Shouting: at least 20 letters, four fifths of them upper-case, as in banners. Scripts without case never shout.
     """
     letters = F.regexp_count(line, F.lit(r"\p{L}"))
     noisy = (20 * F.regexp_count(line, F.lit(_NOISE)) > F.length(line)) & (
         F.regexp_count(line, F.lit(f"(?:{_NOISE})+")) >= 3)
-    return noisy | line.rlike(_BOILERPLATE) | ((letters >= 20) & (5 * F.regexp_count(line, F.lit(r"\p{Lu}")) >= 4 * letters))
+    return (noisy & ~line.rlike(_CODE)) | line.rlike(_BOILERPLATE) | ((letters >= 20) & (5 * F.regexp_count(line, F.lit(r"\p{Lu}")) >= 4 * letters))
 
 
 def with_measures(docs: DataFrame) -> DataFrame:
@@ -75,25 +90,27 @@ def with_measures(docs: DataFrame) -> DataFrame:
     covered = F.aggregate(
         F.transform("_again", lambda p, i: F.least(F.lit(3), F.coalesce(F.get("_again", i + 1) - p, F.lit(3)))),
         F.lit(0).cast("long"), lambda a, x: a + x)
-    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
+    lines = F.split(text, "\n")
     return (docs.withColumn("_words", word_split(F.col("text")))
             .withColumn("_lines", lines)
+            .withColumn("_written", F.filter("_lines", _written))
             .withColumn("_sorted", F.sort_array(key))
             .withColumn("_again", F.sort_array(F.transform(again, lambda t: t["i"])))
             .withColumns({
                 "n_words": F.size("_words").cast("long"),
                 "word_chars": F.length(F.array_join("_words", "")).cast("long"),
                 "n_symbols": _count(text, SYMBOLS).cast("long"),
-                "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
+                "n_dup_lines": (F.size("_written") - F.size(F.array_distinct("_written"))).cast("long"),
                 "n_repeat_words": covered})
-            .drop("_words", "_sorted", "_again"))
+            .drop("_words", "_sorted", "_again", "_written"))
 
 
 def cleaned(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5, min_kept: float = 0.7) -> DataFrame:
     """``docs`` with the measures, ``base_failed``, ``kept`` and ``clean_text``.
 
     ``clean_text`` is the text without failing lines and menus (``_MENU`` and more short lines in a row that end without
-    punctuation); a text that loses no line stays as it is. ``base_failed``: fewer than ``min_words`` words, or more than
+    punctuation, in a text with at least two usual menu entries such as "Contact"). All other lines stay as they are,
+    blank ones between paragraphs included. ``base_failed``: fewer than ``min_words`` words, or more than
     ``max_repeated`` of the words in repeated windows. ``kept``: not ``base_failed``, and ``clean_text`` has
     at least ``min_kept`` of the characters of the lines. Null, empty and blank texts are rejected.
     Columns of ``docs`` that have the name of a result are replaced.
@@ -103,7 +120,8 @@ def cleaned(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5, min
     measured = with_measures(docs.select(*own).withColumn("text", F.col("text").cast("string"))).withColumn(
         "_entry", F.transform("_lines", lambda x: x.rlike(_ENTRY))).withColumn(
         "_menu", F.transform("_entry", lambda x, i: reduce(and_, (F.get("_entry", i + k) for k in range(1, _MENU)), x))).withColumn(
-        "_good", F.filter("_lines", lambda x, i: ~(bad_line(x) | F.coalesce(
+        "_places", F.size(F.filter("_lines", lambda x: x.rlike(_PLACES)))).withColumn(
+        "_good", F.filter("_lines", lambda x, i: ~_written(x) | ~(bad_line(x) | (F.col("_places") >= 2) & F.coalesce(
             reduce(or_, (F.get("_menu", i - k) for k in range(_MENU))), F.lit(False)))))
     size = lambda lines: F.aggregate(lines, F.lit(0).cast("long"), lambda a, x: a + F.length(x))
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))

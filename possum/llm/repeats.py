@@ -178,7 +178,7 @@ def repeated_starts(docs: DataFrame, window: int = 35) -> DataFrame:
     strings = pieces.groupBy("bucket", "name").agg(F.count(F.lit(1)).alias("n"), F.max("piece").alias("piece"))
     marked = staged(_marked(strings, window), "repeated-windows")
     return pieces.select("_id", "_body", "first", "name").join(marked, "name").groupBy("_id", "_body").agg(
-        F.flatten(F.collect_list(F.transform("marks", lambda m: m + F.col("first")))).alias("starts"))
+        F.flatten(F.collect_set(F.transform("marks", lambda m: m + F.col("first")))).alias("starts"))
 
 
 def without_windows(text: bytes, starts: list[int], window: int) -> tuple[bytes, int]:

@@ -46,9 +46,10 @@ def seeds(words: list[bytes], least: int = LEAST) -> np.ndarray:
 def tiles(item: list[bytes], passages: list[list[bytes]], least: int = LEAST) -> list[tuple[int, int, int, int]]:
     """Greedy string tiling: (place in item, passage, place in passage, words) of each tile, longest first.
 
-    For each length from the longest possible down to ``least``, hashes of the item's free windows are
-    looked up for the passages' free windows. A window's hash follows from running hashes of the words before
-    it (Karp-Rabin), and equal hashes are confirmed word by word.
+    The longest length at which the free words still share a window is found by halving, since a shared window holds
+    shorter ones. At that length, all shared windows that do not overlap become tiles; then the next length is found. A
+    window's hash follows from running hashes of the words before it (Karp-Rabin), and equal hashes are confirmed word
+    by word.
     """
     def running(words: list[bytes]) -> list[int]:
         out = [0]
@@ -56,32 +57,47 @@ def tiles(item: list[bytes], passages: list[list[bytes]], least: int = LEAST) ->
             out.append((out[-1] * _BASE + zlib.crc32(w) + 1) % _PRIME)
         return out
 
-    def free(marked: bytearray, length: int) -> Iterator[int]:
-        """Starts of windows without a marked word."""
-        run = 0
-        for at, taken in enumerate(marked):
+    def free(sums: list[int], marked: bytearray, length: int) -> Iterator[tuple[int, int]]:
+        """Hash and start of every window without a marked word."""
+        power, run = pow(_BASE, length, _PRIME), 0
+        for end, taken in enumerate(marked, 1):
             run = 0 if taken else run + 1
             if run >= length:
-                yield at - length + 1
+                yield (sums[end] - sums[end - length] * power) % _PRIME, end - length
 
-    found = []
     sums, marked = running(item), bytearray(len(item))
     others = [(p, running(p), bytearray(len(p))) for p in passages]
-    for length in range(min(len(item), max(map(len, passages), default=0)), least - 1, -1):
-        power = pow(_BASE, length, _PRIME)
+
+    def shared(length: int) -> bool:
+        known = {h for h, _ in free(sums, marked, length)}
+        return any(h in known for _, own, taken in others for h, _ in free(own, taken, length))
+
+    found = []
+    high = min(len(item), max(map(len, passages), default=0))
+    while high >= least:
+        low = least - 1
+        while low < high:
+            middle = (low + high + 1) // 2
+            low, high = (middle, high) if shared(middle) else (low, middle - 1)
+        length = low
+        if length < least:
+            break
         windows: dict[int, list[int]] = {}
-        for i in free(marked, length):
-            windows.setdefault((sums[i + length] - sums[i] * power) % _PRIME, []).append(i)
-        if not windows:
-            continue
+        for h, i in free(sums, marked, length):
+            windows.setdefault(h, []).append(i)
         for k, (words, own, taken) in enumerate(others):
-            for j in list(free(taken, length)):
-                for i in windows.get((own[j + length] - own[j] * power) % _PRIME, ()):
-                    if not any(marked[i:i + length]) and not any(taken[j:j + length]) \
-                            and item[i:i + length] == words[j:j + length]:
-                        marked[i:i + length] = taken[j:j + length] = b"\x01" * length
-                        found.append((i, k, j, length))
-                        break
+            for h, j in list(free(own, taken, length)):
+                if any(taken[j:j + length]):
+                    continue
+                # Starts whose words are taken by now are dropped for good, so a phrase that repeats is not tried again.
+                starts = windows.get(h, [])
+                while starts and any(marked[starts[0]:starts[0] + length]):
+                    starts.pop(0)
+                if starts and item[starts[0]:starts[0] + length] == words[j:j + length]:
+                    i = starts.pop(0)
+                    marked[i:i + length] = taken[j:j + length] = b"\x01" * length
+                    found.append((i, k, j, length))
+        high = length - 1
     return found
 
 
@@ -99,13 +115,13 @@ def leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.6) -> DataF
 
     ``_body`` is the hash of the document's text that ``keyed`` gives, since different texts may share an id.
 
-    A pair is returned when tiles cover at least ``coverage`` of the item's words. Items with fewer than
-    ``LEAST`` words, null and empty texts match nothing. Repeated rows give one pair. Ids may be null.
+    A pair is returned when tiles cover at least ``coverage`` of the item's words. Items with fewer than ``LEAST`` words
+    must occur as a whole. Null and empty texts match nothing. Repeated rows give one pair. Ids may be null.
     """
     def item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             words = [tokens(t.as_py()) for t in b.column(1)]
-            found = [np.unique(seeds(w), return_counts=True) for w in words]
+            found = [np.unique(seeds(w, min(LEAST, max(1, len(w)))), return_counts=True) for w in words]
             yield pa.RecordBatch.from_arrays([
                 b.column(0), pa.array([b" ".join(w).decode() for w in words], pa.string()), pa.array(list(map(len, words)), pa.int64()),
                 pa.array([s.view(np.int64) for s, _ in found], pa.list_(pa.int64())),
@@ -113,9 +129,11 @@ def leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.6) -> DataF
                 ["item_id", "item", "n_item_words", "seeds", "times"])
 
     items = staged(benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
-                   .distinct().mapInArrow(item_seeds, "item_id long, item string, n_item_words long, seeds array<long>, times array<long>"),
-                   "benchmark-items")
-    item_seed = items.select("item_id", "item", "n_item_words", F.inline(F.arrays_zip("seeds", "times")).alias("seed", "times"))
+                   .distinct().mapInArrow(item_seeds, "item_id long, item string, n_item_words long, seeds array<long>, times array<long>")
+                   .withColumn("_item", F.monotonically_increasing_id()), "benchmark-items")
+    item_seed = items.select("_item", "n_item_words", F.inline(F.arrays_zip("seeds", "times")).alias("seed", "times"))
+    # Items shorter than a seed are seeds of their own length.
+    lengths = [r[0] for r in items.where(f"n_item_words between 1 and {LEAST - 1}").select("n_item_words").distinct().collect()]
     bits = docs.sparkSession.sparkContext.broadcast(_bitmap(item_seed))
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,13 +143,18 @@ def leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.6) -> DataF
             rows = []
             for i, body, text in zip(*b.columns):
                 words = tokens(text.as_py())
-                own = seeds(words)
-                at = (own & np.uint64(BITS - 1)).astype(np.int64)
-                hits = np.flatnonzero(known[at >> 3] >> (at & 7).astype(np.uint8) & 1)
-                if len(hits):
-                    cuts = np.flatnonzero(np.diff(hits) > LEAST) + 1
-                    passages = [b" ".join(words[x[0]:x[-1] + LEAST]).decode() for x in np.split(hits, cuts)]
-                    rows.append((i.as_py(), body.as_py(), passages, np.unique(own[hits]).view(np.int64)))
+                inside, found = np.zeros(len(words) + 1, np.int64), []
+                for length in (LEAST, *lengths):
+                    own = seeds(words, length)
+                    at = (own & np.uint64(BITS - 1)).astype(np.int64)
+                    hits = np.flatnonzero(known[at >> 3] >> (at & 7).astype(np.uint8) & 1)
+                    found.append(own[hits])
+                    np.add.at(inside, hits, 1)
+                    np.add.at(inside, hits + length, -1)
+                edges = np.flatnonzero(np.diff(np.concatenate(([0], np.cumsum(inside) > 0)).astype(np.int8)))
+                if len(edges):
+                    passages = [b" ".join(words[x:y]).decode() for x, y in zip(edges[::2], edges[1::2])]
+                    rows.append((i.as_py(), body.as_py(), passages, np.unique(np.concatenate(found)).view(np.int64)))
             columns = list(zip(*rows)) or [[]] * 4
             kinds = [pa.int64(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
@@ -142,19 +165,20 @@ def leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.6) -> DataF
         shared, "doc_id long, _body long, passages array<string>, seeds array<long>"), "benchmark-passages")
     # Each place of a seed in the item covers at most LEAST words, so fewer shared places cannot reach the coverage.
     pairs = hits.select("doc_id", "_body", F.explode("seeds").alias("seed")).join(item_seed, "seed").groupBy(
-        "doc_id", "_body", "item_id", "item").agg(
-        F.sum("times").alias("n"), F.first("n_item_words").alias("n_item_words")).where(
-        F.col("n") * LEAST >= coverage * F.col("n_item_words")).drop("n")
+        "doc_id", "_body", "_item", "n_item_words").agg(F.sum("times").alias("n")).where(
+        F.col("n") * LEAST >= coverage * F.col("n_item_words")).select("doc_id", "_body", "_item")
 
     def tiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            covered = [sum(t[3] for t in tiles(item.encode().split(), [p.encode().split() for p in passages]))
-                       for item, passages in zip(b.column(3).to_pylist(), b.column(5).to_pylist())]
+            covered = []
+            for item, passages in zip(b.column(3).to_pylist(), b.column(5).to_pylist()):
+                words = item.encode().split()
+                covered.append(sum(t[3] for t in tiles(words, [p.encode().split() for p in passages], min(LEAST, len(words)))))
             yield pa.RecordBatch.from_arrays([*(b.column(k) for k in (0, 1, 2, 4)), pa.array(covered, pa.int64())],
                                              ["doc_id", "_body", "item_id", "n_item_words", "n_covered"])
 
     mine = hits.select(F.col("doc_id").alias("_d"), F.col("_body").alias("_b"), "passages")
-    full = pairs.join(mine, F.col("doc_id").eqNullSafe(F.col("_d")) & (F.col("_body") == F.col("_b"))).select(
+    full = pairs.join(items, "_item").join(mine, F.col("doc_id").eqNullSafe(F.col("_d")) & (F.col("_body") == F.col("_b"))).select(
         "doc_id", "_body", "item_id", "item", "n_item_words", "passages")
     share = F.col("n_covered") / F.col("n_item_words")
     return full.mapInArrow(tiled, "doc_id long, _body long, item_id long, n_item_words long, n_covered long").withColumn(

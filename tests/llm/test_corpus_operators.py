@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import os
 import random
+import re
 import textwrap
 import zlib
 from collections import Counter
@@ -308,3 +309,77 @@ def test_copies_of_repetitive_items_are_found(spark):
     items = spark.createDataFrame([(1, item)], "item_id long, text string")
     docs = spark.createDataFrame([(5, f"{sentence(random.Random(3))} {item}")], "doc_id long, text string")
     assert [(r.doc_id, r.item_id, r.n_covered) for r in tiling.leaks(docs, items).collect()] == [(5, 1, 60)]
+
+
+def test_clean_lines_keep_their_place(spark):
+    """Code, a table, a list of names and the blank lines between paragraphs stay when one line goes; all made up."""
+    body = [sentence(random.Random(k), 60).capitalize() + "." for k in range(3)]
+    code = ["#include <vector>", "std::vector<int> x = f<int>(a && b || c);", "if (a && b && c && !d) {", "  return **p;", "}"]
+    rows = ["| Name | Price | Stock |", "|---|---|---|", "| Tea | $$ | % |"]
+    names = ["Anna Miller", "Ben Okafor", "Chloé Roux", "Dan Wu", "Eva Stein", "Finn Ober"]
+    parts = [body[0], "", *code, "", *rows, "", body[1], " ", *names, "", body[2]]
+    bar = "Home | News | Contact | Shop | About | Login"
+    texts = ["\n".join(parts), "\n".join([*parts, bar]), "\n".join([bar, *parts])]
+    found = quality.cleaned(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [(r.kept, r.clean_text) for r in found] == [(True, texts[0])] * 3
+
+
+def test_quality_measures_match_plain_counts(docs, rows):
+    def plain(text):
+        text = text or ""
+        words = [w for w in re.split(r"[\x20\x09-\x0D]+", text) if w]
+        lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        windows = Counter(zip(words, words[1:], words[2:]))
+        again = {i + k for i, w in enumerate(zip(words, words[1:], words[2:])) if windows[w] > 1 for k in range(3)}
+        failed = len(words) < 50 or 100 * len(again) > 50 * len(words)
+        return (len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)),
+                len(again), failed)
+
+    found = quality.cleaned(docs).select("text", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                                         "base_failed", "kept").collect()
+    assert len(found) == len(rows) and all(tuple(r)[1:7] == plain(r.text) for r in found)
+    # Only the text in capitals has a line to remove; for the others the base rules decide.
+    assert all(r.kept != r.base_failed or (r.text or "").isupper() and not r.kept for r in found)
+
+
+def test_repeated_rows_cost_in_proportion(spark):
+    text = sentence(random.Random(9), 200)
+    docs = spark.range(10_000).select(F.lit(1).cast("long").alias("doc_id"), F.lit(text).alias("text"))
+    starts = repeats.repeated_starts(repeats.keyed(docs)).collect()
+    assert [sorted(r.starts) for r in starts] == [list(range(166))]
+    assert repeats.without_repeats(docs).where("n_removed = 200").count() == 10_000
+
+
+def plain_tiles(item, passages, least):
+    """Covered words by greedy string tiling that tries every length and pair of places."""
+    marked, taken, covered = [False] * len(item), [[False] * len(p) for p in passages], 0
+    for length in range(len(item), least - 1, -1):
+        for k, p in enumerate(passages):
+            for j in range(len(p) - length + 1):
+                for i in range(len(item) - length + 1):
+                    if item[i:i + length] == p[j:j + length] and not any(marked[i:i + length]) \
+                            and not any(taken[k][j:j + length]):
+                        marked[i:i + length] = taken[k][j:j + length] = [True] * length
+                        covered += length
+    return covered
+
+
+def test_tiles_match_a_plain_greedy_tiling():
+    rnd = random.Random(6)
+    for _ in range(400):
+        item = [rnd.choice([b"a", b"b", b"c"]) for _ in range(rnd.randint(1, 30))]
+        passages = [[rnd.choice([b"a", b"b", b"c"]) for _ in range(rnd.randint(1, 25))] for _ in range(rnd.randint(0, 3))]
+        least = rnd.randint(1, 5)
+        assert sum(t[3] for t in tiling.tiles(item, passages, least)) == plain_tiles(item, passages, least)
+    words = sentence(rnd, 20_000).encode().split()
+    parts = [words[k:k + 2000] for k in range(0, 20_000, 2000)]
+    rnd.shuffle(parts)
+    assert sum(t[3] for t in tiling.tiles(words, [sum(parts, [])])) == 20_000
+
+
+def test_short_items_are_found_as_a_whole(spark):
+    items = spark.createDataFrame([(k, t) for k, t in enumerate(["Quux", "red fox?", "the old oak tree", "", None])],
+                                  "item_id long, text string")
+    docs = spark.createDataFrame([(1, "A red fox, seen today"), (2, "fox red"), (3, "Under the old OAK tree: quux"), (4, None),
+                                  (5, "the old oak")], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in tiling.leaks(docs, items).collect()} == {(1, 1), (3, 2), (3, 0)}
