@@ -13,12 +13,13 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from possum.functions.jsonarrays import is_json_array
 from possum.plans.facts import order_fact, reconcile_facts
 from possum.rules import DEFAULT, Rules
-from possum.sources import publish, tables
-from possum.sources.storage import Storage
+from possum.sources import publish, schemas, tables
+from possum.sources.snapshots import BucketedTable
 
 UTC = dt.timezone.utc
 
@@ -106,21 +107,6 @@ def version_rows(batch: DataFrame) -> DataFrame:
     return batch.select("order_id", "synced_at", *_PAYLOAD).dropDuplicates(["order_id", "synced_at"])
 
 
-def merge_versions(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch of order rows into the state: the distinct versions seen so far.
-
-    The state holds one row per ``(order_id, synced_at)``. Merging is a set
-    union, so replaying a batch or splitting the input differently gives the
-    same state; ``state_view`` reads the current row of every order from it.
-    No order's versions are ever gathered into one value, so an order synced
-    millions of times costs no more per task than millions of orders.
-    """
-    incoming = version_rows(batch)
-    if state is None:
-        return incoming
-    return version_rows(state.select(*incoming.columns).unionByName(incoming))
-
-
 def state_view(state: DataFrame) -> DataFrame:
     """Per order: the values of its newest version, its first sync time and its number of versions.
 
@@ -134,35 +120,24 @@ def state_view(state: DataFrame) -> DataFrame:
     ).select("order_id", "synced_at", "first_synced_at", "versions", *[F.col(f"_newest.{c}").alias(c) for c in _PAYLOAD])
 
 
-class VersionedTable:
-    """A table kept as numbered immutable snapshots; the newest committed snapshot is current."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root, self.fs = spark, root, Storage(spark)
+def version_table(spark: SparkSession, root: str) -> BucketedTable:
+    """The table of all distinct order versions seen so far.
 
-    def _committed(self) -> list[str]:
-        return [n for n in self.fs.list_names(self.root)
-                if n.startswith("v=") and self.fs.exists(os.path.join(self.root, n, "_SUCCESS"))]
-
-    def current(self) -> DataFrame | None:
-        versions = self._committed()
-        return self.spark.read.parquet(os.path.join(self.root, versions[-1])) if versions else None
-
-    def commit(self, df: DataFrame) -> DataFrame:
-        versions = [n for n in self.fs.list_names(self.root) if n.startswith("v=")]
-        number = int(versions[-1][2:]) + 1 if versions else 1
-        path = os.path.join(self.root, f"v={number:08d}")
-        df.write.parquet(path)
-        return self.spark.read.parquet(path)
+    It holds one row per ``(order_id, synced_at)``, and merging is a set union (``version_rows``), so replaying a batch
+    or splitting the input differently gives the same table; ``state_view`` reads the current row of every order.
+    """
+    fields = [f for f in schemas.ORDERS.fields if f.name in ("order_id", "synced_at", *_PAYLOAD)]
+    return BucketedTable(spark, root, "order_id", T.StructType(fields))
 
 
 def order_version_upsert(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """Merge the export's order versions into the keyed current-state table and return it."""
-    root = target or publish.default_target(spark, "order_state", location)
-    table = VersionedTable(spark, root)
-    batch = tables.orders(spark, location).where(F.col("order_id").isNotNull())
-    merged = table.commit(merge_versions(table.current(), batch))
-    return state_view(merged).select(*STATE_COLUMNS)
+    """Merge the export's order versions into the keyed current-state table and return it.
+
+    Only the buckets that hold an order of the export are rewritten.
+    """
+    table = version_table(spark, target or publish.default_target(spark, "order_versions", location))
+    table.merge(tables.orders(spark, location).where(F.col("order_id").isNotNull()), version_rows)
+    return state_view(table.rows()).select(*STATE_COLUMNS)
 
 
 # --- source validation -------------------------------------------------------------------------------

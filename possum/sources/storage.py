@@ -25,6 +25,12 @@ class Storage:
         out.write(bytearray(text.encode()))
         out.close()
 
+    def write_whole(self, p: str, text: str) -> None:
+        """Write a small text file that readers find whole or not at all."""
+        self.touch(p + ".part", text)
+        if not self._fs(p).rename(self._path(p + ".part"), self._path(p)):
+            raise OSError(f"could not write {p}")
+
     def read_text(self, p: str) -> str:
         fs = self._fs(p)
         stream = fs.open(self._path(p))

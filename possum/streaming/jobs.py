@@ -21,10 +21,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from possum.functions import calendar
-from possum.plans.extracts import STATE_COLUMNS, VersionedTable, merge_versions, state_view
+from possum.plans.extracts import STATE_COLUMNS, state_view, version_rows, version_table
 from possum.sources import publish, schemas, tables
+from possum.sources.snapshots import BucketedTable
 from possum.sources.storage import Storage
 
 
@@ -54,16 +56,6 @@ def _run(query) -> None:
         raise query.exception()
 
 
-class BatchVersionedTable(VersionedTable):
-    """A versioned table whose snapshot names are the micro-batch ids that produced them."""
-
-    def committed_batch(self, batch_id: int) -> bool:
-        return self.fs.exists(os.path.join(self.root, f"v={batch_id + 1:08d}", "_SUCCESS"))
-
-    def commit_batch(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(self.root, f"v={batch_id + 1:08d}"))
-
-
 # --- order upsert ------------------------------------------------------------------------
 
 def stream_order_upsert(spark: SparkSession, location: str, source: str | None = None,
@@ -71,30 +63,22 @@ def stream_order_upsert(spark: SparkSession, location: str, source: str | None =
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the current state of every order up to date from the order export read as a stream.
 
-    Each micro-batch's distinct versions are merged into the newest snapshot
-    (a set union of ``(order_id, synced_at)`` versions) and written as the
-    snapshot of that batch id; the current row of an order is its newest
-    version. A replayed batch id finds its snapshot committed and is
-    skipped, so the final state equals one merge of the whole export.
+    Each micro-batch's distinct versions are merged into the table of versions (a set union), which
+    rewrites only the buckets that hold an order of the batch; the current row of an order is its
+    newest version. The table remembers the last batch of each checkpoint, so a replayed batch is
+    skipped, and the final state equals one merge of the whole export.
     """
-    root, ckpt = _locations(spark, "order_state_stream", location, target, checkpoint)
-    table = BatchVersionedTable(spark, root)
+    root, ckpt = _locations(spark, "order_versions_stream", location, target, checkpoint)
+    table = version_table(spark, root)
     src = stream_source(spark, source or tables.table_path(location, "pos_orders"), schemas.ORDERS,
                         max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if table.committed_batch(batch_id):
-            return
-        table.commit_batch(merge_versions(table.current(), batch.where(F.col("order_id").isNotNull())), batch_id)
+        table.merge(batch.where(F.col("order_id").isNotNull()), version_rows, ckpt, batch_id)
 
     _run(src.writeStream.foreachBatch(merge).option("checkpointLocation", ckpt)
          .trigger(availableNow=True).start())
-    state = table.current()
-    if state is None:
-        return spark.createDataFrame([], "order_id string, synced_at timestamp, first_synced_at timestamp, "
-                                         "versions bigint, status string, payment_status string, "
-                                         "total_amount double")
-    return state_view(state).select(*[c for c in STATE_COLUMNS if c != "closed_date"])
+    return state_view(table.rows()).select(*[c for c in STATE_COLUMNS if c != "closed_date"])
 
 
 # --- line ingest ----------------------------------------------------------------------------
@@ -126,18 +110,10 @@ def stream_line_ingest(spark: SparkSession, location: str, source: str | None =
 _DAILY_STATE = ("order_id", "outlet_id", "order_date", "synced_at", "total_amount")
 
 
-def _merge_latest(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    newest = batch.groupBy("order_id").agg(
+def _newest(rows: DataFrame) -> DataFrame:
+    newest = rows.groupBy("order_id").agg(
         F.max_by(F.struct(*[F.col(c) for c in _DAILY_STATE[1:]]), F.col("synced_at")).alias("_n"))
-    incoming = newest.select("order_id", *[F.col(f"_n.{c}").alias(c) for c in _DAILY_STATE[1:]])
-    if state is None:
-        return incoming
-    s, b = state.alias("s"), incoming.alias("b")
-    j = s.join(b, F.col("s.order_id") == F.col("b.order_id"), "full")
-    take_b = F.col("s.order_id").isNull() | (F.col("b.order_id").isNotNull()
-                                             & (F.col("b.synced_at") > F.col("s.synced_at")))
-    return j.select(F.coalesce(F.col("s.order_id"), F.col("b.order_id")).alias("order_id"),
-                    *[F.when(take_b, F.col(f"b.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in _DAILY_STATE[1:]])
+    return newest.select("order_id", *[F.col(f"_n.{c}").alias(c) for c in _DAILY_STATE[1:]])
 
 
 def stream_daily_outlet_sales(spark: SparkSession, location: str, lateness_days: float = 2.0,
@@ -148,11 +124,12 @@ def stream_daily_outlet_sales(spark: SparkSession, location: str, lateness_days:
     A row is late when it reached the export more than ``lateness_days``
     after the order was placed; late rows go to the ``late`` table (one
     folder per batch id, rewritten on replay) and never count. On-time rows
-    are merged into a per-order state (newest on-time version wins), from
-    which the daily result is aggregated.
+    are merged into a per-order table (newest on-time version wins), of which
+    a batch rewrites only the buckets of its orders, and the daily result is aggregated from it.
     """
     root, ckpt = _locations(spark, "daily_outlet_sales_stream", location, target, checkpoint)
-    state = BatchVersionedTable(spark, os.path.join(root, "orders"))
+    fields = [schemas.ORDERS[c] for c in _DAILY_STATE]
+    state = BucketedTable(spark, os.path.join(root, "orders"), "order_id", T.StructType(fields))
     late_root = os.path.join(root, "late")
     src = stream_source(spark, source or tables.table_path(location, "pos_orders"), schemas.ORDERS,
                         max_files_per_trigger)
@@ -164,16 +141,11 @@ def stream_daily_outlet_sales(spark: SparkSession, location: str, lateness_days:
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.where("_late").drop("_late").write.mode("overwrite").parquet(
             os.path.join(late_root, f"batch={batch_id:08d}"))
-        if not state.committed_batch(batch_id):
-            on_time = batch.where(~F.col("_late")).select(*_DAILY_STATE)
-            state.commit_batch(_merge_latest(state.current(), on_time), batch_id)
+        state.merge(batch.where(~F.col("_late")), _newest, ckpt, batch_id)
 
     _run(flagged.writeStream.foreachBatch(apply).option("checkpointLocation", ckpt)
          .trigger(availableNow=True).start())
-    current = state.current()
-    if current is None:
-        return spark.createDataFrame([], "outlet_id string, order_day date, orders bigint, amount double")
-    return current.groupBy("outlet_id", calendar.utc_date(F.col("order_date")).alias("order_day")).agg(
+    return state.rows().groupBy("outlet_id", calendar.utc_date(F.col("order_date")).alias("order_day")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("amount"))
 
 

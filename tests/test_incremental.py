@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from possum.plans import extracts, facts
+from possum.plans import extracts, facts, reference_sql
 from possum.sources import publish, schemas, tables
 from possum.streaming import jobs as streaming
 from possum.streaming import reference_sql as stream_sql
@@ -55,18 +55,35 @@ def test_stream_survives_restart_and_replayed_files(spark, sf001, tmp_path, name
     assert_same_rows(again.toPandas(), expected)
 
 
-def test_version_merge_is_order_and_replay_independent(spark, sf001):
+def test_version_merge_is_order_and_replay_independent(spark, sf001, tmp_path):
     rows = tables.orders(spark, sf001)
     a, b, c = rows.randomSplit([0.3, 0.3, 0.4], seed=11)
-    state = None
+    table = extracts.version_table(spark, str(tmp_path / "versions"))
     for batch in (c, a, c, b, a):
-        state = extracts.merge_versions(state, batch).checkpoint()
-    got = extracts.state_view(state).select(*extracts.STATE_COLUMNS).toPandas()
-    expected = duck(sf001).sql(open(os.path.join(os.path.dirname(extracts.__file__),
-                                                 "order_version_upsert.sql")).read()).df()
+        table.merge(batch, extracts.version_rows)
+    got = extracts.state_view(table.rows()).select(*extracts.STATE_COLUMNS).toPandas()
+    expected = duck(sf001).sql(reference_sql.statement("order_version_upsert")).df()
     assert_same_rows(got, expected)
 
 
+def test_a_batch_rewrites_only_its_buckets(spark, sf001, tmp_path):
+    root = tmp_path / "versions"
+    table, rows = extracts.version_table(spark, str(root)), tables.orders(spark, sf001)
+    assert table.rows().count() == 0
+    assert len(table.merge(rows, extracts.version_rows)) == 64
+    before = table.rows()
+    count, one = before.count(), rows.select("order_id").first()[0]
+    newer = rows.where(F.col("order_id") == one).withColumn("synced_at", F.lit("2030-01-01").cast("timestamp"))
+    touched = table.merge(newer, extracts.version_rows, "shop", 7)
+    assert len(touched) == 1 and [n for n in os.listdir(root / "snapshot-00000002") if "=" in n] == [f"bucket={touched[0]}"]
+    assert table.merge(newer, extracts.version_rows, "shop", 7) == [], "a batch merged before is left out"
+    # A merge that stopped leaves a folder without a record, which changes nothing.
+    rows.limit(5).write.parquet(str(root / "snapshot-00000003"))
+    assert table.rows().count() == count + 1 and before.count() == count
+    assert table.merge(newer, extracts.version_rows, "shop", 8) == touched and table.rows().count() == count + 1
+    assert table.merge(rows.limit(0), extracts.version_rows, "shop", 9) == [] and table.rows().count() == count + 1
+
+
 def _export(spark, sf001, folder, moved=None, without=None):
     """Three orders of the export; ``moved`` gets a newer version two days later, ``without`` is left out."""
     rows = spark.read.schema(schemas.ORDERS).parquet(tables.table_path(sf001, "pos_orders"))
