@@ -44,13 +44,8 @@ def anomaly_flag(pairs: list[tuple[Column, Column]], tol: float) -> Column:
     return cond
 
 
-def reconcile(items: DataFrame, orders: DataFrame, rules: Rules = DEFAULT) -> DataFrame:
-    """The 17-column reconciliation: status, keys, and per metric item, order and difference.
-
-    Differences are item minus order with NULL read as 0; an anomaly is any
-    unrounded absolute difference above the tolerance. Displayed values are
-    rounded to 2 places and a missing side stays NULL. NULL keys never match.
-    """
+def compared(items: DataFrame, orders: DataFrame, rules: Rules = DEFAULT) -> DataFrame:
+    """The columns of ``reconcile``, and whether each side exists and whether their unrounded discounts differ."""
     i, o = item_totals(items).alias("i"), order_totals(orders).alias("o")
     j = i.join(o, (F.col("i.RefId") == F.col("o.RefId")) & (F.col("i.LocalDate") == F.col("o.LocalDate")), "full")
     pairs = [(F.col(f"i.Item_{m}"), F.col(f"o.Order_{m}")) for m in ("Total", "Tax", "SubTotal", "Discount")]
@@ -63,5 +58,16 @@ def reconcile(items: DataFrame, orders: DataFrame, rules: Rules = DEFAULT) -> Da
         a, b = F.col(f"i.Item_{m}"), F.col(f"o.Order_{m}")
         cols += [F.round(a, 2).alias(f"Item_{m}"), F.round(b, 2).alias(f"Order_{m}"),
                  F.round(_diff(a, b), 2).alias(f"{m}_Difference")]
-    cols.append(flag.alias("Is_Anomaly"))
-    return j.select(*cols)
+    return j.select(*cols, flag.alias("Is_Anomaly"), F.col("i.RefId").isNotNull().alias("has_items"),
+                    F.col("o.RefId").isNotNull().alias("has_order"),
+                    anomaly_flag([pairs[-1]], rules.tolerance).alias("discount_gap"))
+
+
+def reconcile(items: DataFrame, orders: DataFrame, rules: Rules = DEFAULT) -> DataFrame:
+    """The 17-column reconciliation: status, keys, and per metric item, order and difference.
+
+    Differences are item minus order with NULL read as 0; an anomaly is any
+    unrounded absolute difference above the tolerance. Displayed values are
+    rounded to 2 places and a missing side stays NULL. NULL keys never match.
+    """
+    return compared(items, orders, rules).drop("has_items", "has_order", "discount_gap")

@@ -158,6 +158,20 @@ def customer_identity_resolution(spark: SparkSession, location: str) -> DataFram
                                               "group_size")
 
 
+def shared_contacts(spark: SparkSession, location: str) -> DataFrame:
+    """The e-mail addresses and phone numbers that link customer ids, with the person they lead to.
+
+    One row per value that at least two ids carry. Case and outer spaces of e-mails and all but the digits of phone
+    numbers are left out, as in ``customer_identity_resolution``, whose groups this list accounts for.
+    """
+    values = _contact_edges(spark, location).groupBy("contact").agg(
+        F.count(F.lit(1)).alias("customers"), F.min("customer_id").alias("customer_id")).where("customers > 1")
+    persons = customer_identity_resolution(spark, location).select("customer_id", "person_id")
+    return values.join(persons, "customer_id").select(
+        F.when(F.col("contact").startswith("e:"), "email").otherwise("phone").alias("kind"),
+        F.expr("substr(contact, 3)").alias("value"), "customers", "person_id")
+
+
 # --- sketches ---------------------------------------------------------------------------------
 
 def approx_daily_distinct_customers(spark: SparkSession, location: str, lg_config_k: int = 14,

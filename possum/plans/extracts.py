@@ -15,8 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from possum.functions import calendar
 from possum.functions.jsonarrays import is_json_array
-from possum.plans.facts import order_fact, reconcile_facts
+from possum.operators import facts, reconcile
+from possum.operators.headers import latest_versions
+from possum.plans.facts import order_fact
 from possum.rules import DEFAULT, Rules
 from possum.sources import publish, schemas, tables
 from possum.sources.snapshots import BucketedTable
@@ -54,8 +57,15 @@ def extract_order_lines_since(spark: SparkSession, location: str, since: str = "
 
 def extract_reconciliation_since(spark: SparkSession, location: str, since: str = "2026-03-01",
                                  rules: Rules = DEFAULT) -> DataFrame:
-    """Reconciliation rows whose local date is on or after ``since``."""
-    return reconcile_facts(spark, location, rules).where(F.col("LocalDate") >= F.lit(dt.date.fromisoformat(since)))
+    """Reconciliation rows whose local date is on or after ``since``.
+
+    Both facts take an order's date from its current header, so the headers are bounded first, and only their lines go
+    through the item fact. Bundle components count with the order that they belong to.
+    """
+    src, first = tables.load_sources(spark, location), F.lit(dt.date.fromisoformat(since))
+    recent = facts.stage(latest_versions(src.orders).where(calendar.utc_date(F.col("order_date")) >= first))
+    lines = src.lines.join(recent.select("order_id"), "order_id", "left_semi").select(*src.lines.columns)
+    return reconcile.reconcile(facts.item_fact(recent, lines, src.master, rules), facts.order_fact(recent, rules), rules)
 
 
 # --- publishing ----------------------------------------------------------------------------

@@ -56,6 +56,11 @@ def reconcile_facts(spark: SparkSession, location: str, rules: Rules = DEFAULT)
     return reconcile.reconcile(item_fact(spark, location, rules), order_fact(spark, location, rules), rules)
 
 
+def presented_reconciliation(spark: SparkSession, location: str, rules: Rules = DEFAULT) -> DataFrame:
+    """The reconciliation as it is displayed: newest date first, then by order."""
+    return facts.presentation_order(reconcile_facts(spark, location, rules), "reconciliation")
+
+
 def order_totals_by_date(spark: SparkSession, location: str, rules: Rules = DEFAULT) -> DataFrame:
     """Order-fact subtotal, discount, total and tax per (RefId, LocalDate) of completed orders."""
     return reconcile.order_totals(order_fact(spark, location, rules))
