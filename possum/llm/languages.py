@@ -68,24 +68,28 @@ def _clusters(rows: np.ndarray, k: int, rounds: int = 20) -> np.ndarray:
     return centres
 
 
-def fit(labelled: DataFrame, sample: int = 500, centroids: int = 4, rejected: float = 0.002) -> Centroids:
+def fit(labelled: DataFrame, sample: int = 500, centroids: int = 4, rejected: float = 0.002, most: int = 8000) -> Centroids:
     """A classifier from ``labelled`` (``doc_id``, ``text``, ``lang``).
 
-    It learns from at most ``sample`` documents per language, picked by a hash of their id. Document frequencies come
-    from the same sample. ``rejected`` is the share of a language's training texts that its distance limit leaves out.
+    It learns from at most ``sample`` documents per language, picked by a hash of their id, and from at most ``most`` in
+    all, which many languages share evenly. An id that several documents of a language share gives one text. Document
+    frequencies come from the same sample. ``rejected`` is the share of a language's training texts that its distance limit leaves out.
     Rows without text, letters or language are passed over.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = usable.select("doc_id", "lang").withColumn("_n", F.row_number().over(order)).where(
-        F.col("_n") <= sample).select("doc_id").distinct()
+    picked = usable.select("doc_id", "lang").where("doc_id is not null").withColumn("_n", F.row_number().over(order)) \
+        .where(F.col("_n") <= sample).orderBy("_n", "lang", "doc_id").limit(most).select("doc_id", "lang").distinct()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             rows = [counts(t.as_py()).astype("<u4").tobytes() for t in b.column(1)]
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array(rows, pa.binary())], ["lang", "counts"])
 
-    rows = usable.join(picked, "doc_id").select(F.col("lang").cast("string"), F.col("text").cast("string")).mapInArrow(
+    # At most ``most`` ids are broadcast, so only the texts of the sample are moved.
+    texts = usable.select("doc_id", "lang", "text").join(F.broadcast(picked), ["doc_id", "lang"]).groupBy("doc_id", "lang").agg(
+        F.min("text").alias("text"))
+    rows = texts.select(F.col("lang").cast("string"), F.col("text").cast("string")).mapInArrow(
         run, "lang string, counts binary").toArrow()
     langs = np.array(rows.column("lang").to_pylist(), object)
     seen = np.array([np.frombuffer(x.as_py(), "<u4") for x in rows.column("counts")], np.float32).reshape(-1, SIZE)
@@ -132,8 +136,11 @@ def identified(docs: DataFrame, model: Centroids) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, location: str) -> DataFrame:
-    """The language of every document, learnt from two thirds of them; ``held_out`` marks the others."""
+    """The language of every document, learnt from two thirds of them; ``held_out`` marks the others.
+
+    Nothing is learnt from documents without an id, so they are held out too.
+    """
     docs = table(spark, location, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(True))
     found = identified(docs, fit(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")

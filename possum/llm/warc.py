@@ -28,7 +28,7 @@ from possum.session import run_location
 
 MAGIC = b"\x1f\x8b\x08"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-RECORDS = ("page_id long, record_type string, url string, payload_digest string, payload_bytes long, "
+RECORDS = ("page_id long, record_id string, record_type string, url string, payload_digest string, payload_bytes long, "
            "refers_to long, payload binary")
 
 
@@ -51,19 +51,41 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
     return gzip.compress("\r\n".join(head).encode() + block + b"\r\n\r\n", 6, mtime=0)
 
 
+def _fields(head: bytes) -> dict[str, str]:
+    """Header lines by lower-case name; the first line has no name."""
+    lines = (x.partition(":") for x in head.decode(errors="replace").split("\r\n")[1:])
+    return {name.strip().lower(): value.strip() for name, colon, value in lines if colon}
+
+
 def parse(content: bytes) -> tuple:
-    """The columns of ``RECORDS`` of one decoded record; the digest of a response is taken from its payload."""
+    """The columns of ``RECORDS`` of one decoded record.
+
+    Archives of other writers hold more than pages: ``warcinfo``, ``request``, ``metadata`` and other records come back
+    with their block as payload. What a record does not state is null; a missing digest is worked out from a payload.
+    ``page_id`` and ``refers_to`` are null unless the ids were given by ``write_archives``. A response whose payload differs from
+    its digest is an error, unless it was cut or stored in chunks, for which writers take digests in different ways.
+    """
     head, _, block = content.partition(b"\r\n\r\n")
-    fields = dict(x.split(": ", 1) for x in head.decode().split("\r\n")[1:])
-    block = block[:int(fields["Content-Length"])]
-    http, _, payload = block.partition(b"\r\n\r\n")
+    fields = _fields(head)
+    if "content-length" in fields:
+        block = block[:int(fields["content-length"])]
+    kind, http, payload = fields.get("warc-type"), {}, block
+    if block.startswith(b"HTTP/"):
+        http_head, _, payload = block.partition(b"\r\n\r\n")
+        http = _fields(http_head)
     number = lambda x: int(m[1]) if x and (m := re.fullmatch(r"<urn:page:(-?\d+)>", x)) else None
-    kind, digest = fields["WARC-Type"], fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    size = int(re.search(rb"Content-Length: (\d+)", http)[1])
-    if kind == "response" and (len(payload), payload_digest(payload)) != (size, digest):
-        raise ValueError(f"damaged payload in {fields['WARC-Record-ID']}")
-    return (number(fields["WARC-Record-ID"]), kind, fields["WARC-Target-URI"], digest, size,
-            number(fields.get("WARC-Refers-To")), payload if kind == "response" else None)
+    digest = fields.get("warc-payload-digest")
+    digest = digest and digest.removeprefix("sha1:")
+    stated = http.get("content-length", "")
+    size = int(stated) if kind == "revisit" and stated.isdecimal() else None if kind == "revisit" else len(payload)
+    if kind != "revisit":
+        own = payload_digest(payload)
+        if kind == "response" and re.fullmatch("[A-Z2-7]{32}", digest or "") and digest != own and not (
+                "warc-truncated" in fields or "transfer-encoding" in http):
+            raise ValueError(f"damaged payload in {fields.get('warc-record-id')}")
+        digest = digest or own
+    return (number(fields.get("warc-record-id")), fields.get("warc-record-id"), kind, fields.get("warc-target-uri"), digest, size,
+            number(fields.get("warc-refers-to")), None if kind == "revisit" else payload)
 
 
 def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, date: str = "1970-01-01T00:00:00Z",
@@ -168,7 +190,7 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
         F.col("value").cast("binary").alias("value"))
     kind = f"{RECORDS}, loose struct<file: string, at: long, number: long, data: binary>"
     names = [x.split()[0] for x in RECORDS.split(", ")]
-    types = [pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.binary(),
+    types = [pa.int64(), pa.string(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.binary(),
              pa.struct([("file", pa.string()), ("at", pa.int64()), ("number", pa.int64()), ("data", pa.binary())])]
 
     def batch(found: list[tuple]) -> pa.RecordBatch:

@@ -185,6 +185,45 @@ def test_members_cut_by_false_starts_are_joined():
     assert sorted(found + [r[0] for r in warc.records(((("f", 0), x[3]) for x in loose), [])]) == [7, 8]
 
 
+def test_archives_of_other_writers_are_read(spark, tmp_path):
+    """Records as crawlers write them, with all addresses and texts made up."""
+    def member(head, block=b""):
+        return gzip.compress("\r\n".join(["WARC/1.0", *head, f"Content-Length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n")
+
+    page = b"HTTP/1.1 200 OK\r\ncontent-type: text/html\r\n\r\n<p>tea</p>"
+    chunked = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n3\r\ntea\r\n0\r\n\r\n"
+    tea = warc.payload_digest(b"tea")
+    data = [member(["WARC-Type: warcinfo", "WARC-Record-ID: <urn:uuid:1>"], b"software: made up"),
+            member(["WARC-Type: request", "WARC-Record-ID: <urn:uuid:2>", "WARC-Target-URI: http://a.example/"], b"GET / HTTP/1.1\r\n\r\n"),
+            member(["warc-type:response", "warc-record-id:<urn:uuid:3>", "warc-target-uri:http://a.example/"], page),
+            member(["WARC-Type: response", "WARC-Record-ID: <urn:uuid:4>", f"WARC-Payload-Digest: sha1:{tea}"], chunked),
+            member(["WARC-Type: metadata"], b""),
+            member(["WARC-Type: revisit", "WARC-Record-ID: <urn:uuid:5>", "WARC-Refers-To: <urn:uuid:3>"], b"HTTP/1.1 304 Not Modified\r\n\r\n")]
+    (tmp_path / "crawl.warc").write_bytes(b"".join(data))
+    found = {r.record_id: r for r in warc.read_archives(spark, str(tmp_path)).collect()}
+    assert {k: (r.record_type, r.url, r.payload_bytes) for k, r in found.items()} == {
+        "<urn:uuid:1>": ("warcinfo", None, 17), "<urn:uuid:2>": ("request", "http://a.example/", 18),
+        "<urn:uuid:3>": ("response", "http://a.example/", 10), "<urn:uuid:4>": ("response", None, 13), None: ("metadata", None, 0),
+        "<urn:uuid:5>": ("revisit", None, None)}
+    assert bytes(found["<urn:uuid:3>"].payload) == b"<p>tea</p>" and found["<urn:uuid:4>"].payload_digest == tea
+    assert found["<urn:uuid:3>"].payload_digest == warc.payload_digest(b"<p>tea</p>")
+    assert all(r.page_id is None and r.refers_to is None for r in found.values())
+    with pytest.raises(ValueError, match="uuid:6"):
+        warc.parse(gzip.decompress(member(["WARC-Type: response", "WARC-Record-ID: <urn:uuid:6>", f"WARC-Payload-Digest: sha1:{tea}"], page)))
+
+
+def test_odd_pages_are_archived(spark, tmp_path):
+    """An empty table, repeated rows and a payload of several megabytes, all made up."""
+    schema = "page_id long, url string, html string"
+    warc.write_archives(spark.createDataFrame([], schema), str(tmp_path / "none"))
+    assert warc.read_archives(spark, str(tmp_path / "none")).count() == 0
+    rows = [(1, "u", "x"), (1, "u", "x"), (2, "v", "x"), (3, "w", "abcdefgh" * 500_000)]
+    warc.write_archives(spark.createDataFrame(rows, schema), str(tmp_path / "some"))
+    found = warc.read_archives(spark, str(tmp_path / "some")).collect()
+    assert sorted((r.page_id, r.record_type, r.payload_bytes, r.refers_to) for r in found) == [
+        (1, "response", 1, None), (1, "response", 1, None), (2, "revisit", 1, 1), (3, "response", 4_000_000, None)]
+
+
 def test_packing_places_every_id_once(docs, rows, empty):
     file = tokenizer_file("byte_bpe_50k.json")
     found = packing.packed(docs, file).cache()
@@ -251,6 +290,16 @@ def test_languages_of_texts_without_letters(docs, empty):
     assert languages.identified(empty, languages.fit(empty)).count() == 0
 
 
+def test_languages_share_a_bounded_sample(spark, monkeypatch):
+    """Thirty made-up languages, one of which has an id that a thousand rows share."""
+    rnd, learnt = random.Random(8), []
+    rows = [(k, sentence(rnd), f"l{k % 30}") for k in range(300)] + [(0, sentence(rnd), "l0") for _ in range(1000)]
+    clusters = languages._clusters
+    monkeypatch.setattr(languages, "_clusters", lambda own, k: learnt.append(len(own)) or clusters(own, k))
+    model = languages.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"), most=60)
+    assert len(set(model.langs)) == 30 and max(learnt) <= 2 and sum(learnt) <= 60
+
+
 def test_licence_copies_are_recognised(spark, docs, empty):
     """The copies differ from the known texts in case, spelling, line breaks and owner."""
     known = licences.known(spark)
