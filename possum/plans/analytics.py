@@ -174,16 +174,28 @@ def shared_contacts(spark: SparkSession, location: str) -> DataFrame:
 
 # --- sketches ---------------------------------------------------------------------------------
 
+# A sketch of fewer than 100 customers never shows this many.
+FEW_CUSTOMERS = 128
+
+
 def approx_daily_distinct_customers(spark: SparkSession, location: str, lg_config_k: int = 14,
                                     rules: Rules = DEFAULT) -> DataFrame:
-    """Distinct known customers per outlet and local date from mergeable HLL sketches.
+    """Distinct known customers per outlet and local date: sketched where there are many, counted where there are few.
 
-    Small groups stay in the sketch's exact list mode; large ones have a
-    relative standard error of about 1.04 / sqrt(2^lg_config_k).
+    Every group gets a mergeable HLL sketch, with a relative standard error of about 1.04 / sqrt(2^lg_config_k). Even in a
+    small group two customers can fall on one entry of it, so groups that the sketch puts below ``FEW_CUSTOMERS`` are
+    counted exactly; each of them sends at most that many customers from a task.
     """
-    f = order_fact(spark, location, rules).where(F.col("customerRefId").isNotNull() & F.col("storeId").isNotNull())
-    return f.groupBy("storeId", "localDate").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("customerRefId", lg_config_k)).cast("double").alias("approx_customers"))
+    f = stage(order_fact(spark, location, rules).where(
+        F.col("customerRefId").isNotNull() & F.col("storeId").isNotNull()).select("storeId", "localDate", "customerRefId"),
+        "known-customers")
+    sketched = stage(f.groupBy("storeId", "localDate").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("customerRefId", lg_config_k)).cast("double").alias("approx_customers")),
+        "sketched-customers")
+    few = F.col("approx_customers") < FEW_CUSTOMERS
+    counted = f.join(sketched.where(few), ["storeId", "localDate"], "left_semi").groupBy("storeId", "localDate").agg(
+        F.count_distinct("customerRefId").cast("double").alias("approx_customers"))
+    return sketched.where(~few).unionByName(counted)
 
 
 def approx_order_value_quantiles(spark: SparkSession, location: str, accuracy: int = 10_000,

@@ -7,7 +7,7 @@ import datetime as dt
 
 import pytest
 
-from possum.plans import facts, lines, orders
+from possum.plans import facts, lines, orders, reports
 from tests.builders import adjustments, line, order, write_tables
 
 
@@ -205,3 +205,19 @@ def test_corrections_switch_on(spark, golden, edges):
     assert p1.sic_category_1 == "Food"
     slots = {r.order_id: r for r in lines.override_promo_names(spark, edges, fixed).collect()}["X"]
     assert slots.promoName3 == "Z"
+
+
+def test_leaked_money(spark, edges, golden):
+    found = {r.order_id: tuple(r)[1:] for r in reports.money_leakage_report(spark, edges).collect()}
+    assert found == {"S": pytest.approx((7, 0, 0)), "Q": pytest.approx((0, 5, 0))}
+    assert reports.money_leakage_report(spark, golden).count() == 0
+
+
+def test_attribute_shares_of_beverages(spark, golden):
+    """The iced latte with oat milk and the hot americano are the beverages; cancelled orders do not count."""
+    rows = reports.variant_attribute_share(spark, golden).collect()
+    found = {(r.attribute, r.value): (r.localMonth, r["items"], r.beverage_items, r.share) for r in rows}
+    half = ("2026-03", 1, 2, 0.5)
+    assert [found[k] for k in (("variantAvailablein", "Iced"), ("variantAvailablein", "Hot"), ("variantSize", "Regular"),
+                               ("variantSize", "Small"), ("variantMilkType", "Oat Milk"), ("variantMilkType", None))] == [half] * 6
+    assert found["variantTopping", None] == ("2026-03", 2, 2, 1.0)
