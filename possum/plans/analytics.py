@@ -186,10 +186,10 @@ def approx_daily_distinct_customers(spark: SparkSession, location: str, lg_confi
     small group two customers can fall on one entry of it, so groups that the sketch puts below ``FEW_CUSTOMERS`` are
     counted exactly; each of them sends at most that many customers from a task.
     """
-    f = stage(order_fact(spark, location, rules).where(
+    f = publish.stage(order_fact(spark, location, rules).where(
         F.col("customerRefId").isNotNull() & F.col("storeId").isNotNull()).select("storeId", "localDate", "customerRefId"),
         "known-customers")
-    sketched = stage(f.groupBy("storeId", "localDate").agg(
+    sketched = publish.stage(f.groupBy("storeId", "localDate").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("customerRefId", lg_config_k)).cast("double").alias("approx_customers")),
         "sketched-customers")
     few = F.col("approx_customers") < FEW_CUSTOMERS
