@@ -54,7 +54,7 @@ def order_fact(current: DataFrame, rules: Rules = DEFAULT) -> DataFrame:
         _null("double").alias("localCurrencyAmountPaid"),
         slot(dt, 1, "order_detail_id").alias("orderNumber"),
         H.payment_status_order_variant().alias("paymentStatus"),
-        F.concat(F.col("customer_first_name"), F.lit(" "), F.col("customer_last_name")).alias("customerName"),
+        H.customer_name().alias("customerName"),
         F.col("customer_email").alias("customerEmail"),
         F.col("outlet_name").alias("storeName"),
         F.col("outlet_code").alias("storeNameInternal"),

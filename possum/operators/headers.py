@@ -103,6 +103,11 @@ def order_status() -> Column:
     return F.upper(F.col("status"))
 
 
+def customer_name() -> Column:
+    """First and last name; NULL when either is missing."""
+    return F.concat(F.col("customer_first_name"), F.lit(" "), F.col("customer_last_name"))
+
+
 def payment_status_order_variant() -> Column:
     return F.when(F.col("status") == "cancelled", F.lit("CANCELLED")).otherwise(F.lit("COMPLETED"))
 

@@ -82,11 +82,20 @@ def product_pair_affinity(spark: SparkSession, location: str, min_orders: int =
 
 # --- identities ---------------------------------------------------------------------------
 
+def contact_email() -> Column:
+    """The customer's e-mail address in lower case without outer spaces; NULL when empty."""
+    return F.nullif(F.lower(F.trim(F.col("customer_email"))), F.lit(""))
+
+
+def contact_phone() -> Column:
+    """The digits of the customer's phone number; NULL when it has none."""
+    return F.nullif(F.regexp_replace(F.col("customer_phone_number"), r"[^0-9]", ""), F.lit(""))
+
+
 def _contact_edges(spark: SparkSession, location: str) -> DataFrame:
     o = tables.orders(spark, location).where(F.col("customer_id").isNotNull())
-    email = F.nullif(F.lower(F.trim(F.col("customer_email"))), F.lit(""))
-    phone = F.nullif(F.regexp_replace(F.col("customer_phone_number"), r"[^0-9]", ""), F.lit(""))
-    keyed = o.select("customer_id", F.concat(F.lit("e:"), email).alias("e"), F.concat(F.lit("p:"), phone).alias("p"))
+    keyed = o.select("customer_id", F.concat(F.lit("e:"), contact_email()).alias("e"),
+                     F.concat(F.lit("p:"), contact_phone()).alias("p"))
     edges = keyed.select("customer_id", F.explode(F.array("e", "p")).alias("contact")).where(
         F.col("contact").isNotNull())
     return edges.distinct()

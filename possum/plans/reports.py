@@ -282,7 +282,7 @@ def json_quality_report(spark: SparkSession, location: str) -> DataFrame:
 
 # --- line reports ---------------------------------------------------------------------------
 
-def _lines_of_current(spark: SparkSession, location: str, exclude_cancelled: bool = True) -> DataFrame:
+def lines_of_current(spark: SparkSession, location: str, exclude_cancelled: bool = True) -> DataFrame:
     """Distinct product and bundle lines joined to their current order (orphans left out)."""
     cur = current_orders(spark, location).select(
         "order_id", "outlet_id", H.payment_status_item_variant().alias("paymentStatus_item"),
@@ -296,14 +296,14 @@ def _lines_of_current(spark: SparkSession, location: str, exclude_cancelled: boo
 
 def product_daily_sales(spark: SparkSession, location: str) -> DataFrame:
     """Units, amount and promotions per SKU and order date for products and bundles of live orders."""
-    return _lines_of_current(spark, location).groupBy("sku", "localDate").agg(
+    return lines_of_current(spark, location).groupBy("sku", "localDate").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"),
         F.sum("total_order_amount").alias("amount"), F.sum("disc_promo_amount_total").alias("promo"))
 
 
 def top_products_per_outlet_month(spark: SparkSession, location: str, top: int = 5) -> DataFrame:
     """The SKUs with most units per outlet and month of completed orders, ties broken by SKU."""
-    g = (_lines_of_current(spark, location).where(F.col("sku").isNotNull())
+    g = (lines_of_current(spark, location).where(F.col("sku").isNotNull())
          .groupBy("outlet_id", "localMonth", "sku")
          .agg(F.coalesce(F.sum("quantity"), F.lit(0.0)).alias("units"), F.count(F.lit(1)).alias("lines")))
     w = Window.partitionBy("outlet_id", "localMonth").orderBy(F.col("units").desc(), F.col("sku"))

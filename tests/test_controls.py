@@ -3,7 +3,6 @@
 import datetime as dt
 import json
 import math
-import re
 from collections import defaultdict
 
 import pytest
@@ -11,6 +10,7 @@ import pytest
 from possum.plans import controls, facts
 from possum.sources import tables
 from tests.builders import DAY, adjustments, line, order, write_tables
+from tests.plain import array, completed, current, near, number
 
 
 @pytest.fixture(params=["odd", "sf001"])
@@ -18,39 +18,6 @@ def location(request):
     return request.getfixturevalue(request.param)
 
 
-def _completed(r):
-    return (r.status or "").lower() != "cancelled" and (r.payment_status or "").upper() != "REFUNDED"
-
-
-def _current(rows):
-    newest = {}
-    for r in rows:
-        if r.order_id not in newest or r.synced_at > newest[r.order_id].synced_at:
-            newest[r.order_id] = r
-    return newest
-
-
-def _array(text):
-    try:
-        found = json.loads(text) if text is not None else None
-    except ValueError:
-        return None
-    return found if isinstance(found, list) else None
-
-
-def _number(v):
-    if isinstance(v, str):
-        return float(v) if re.fullmatch(r"\s*-?\d+(\.\d+)?([eE][+-]?\d+)?\s*", v) else None
-    return float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None
-
-
-def _near(found, expected):
-    assert found.keys() == expected.keys()
-    for k, row in found.items():
-        assert all(a == b or (a is not None and b is not None and math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6))
-                   for a, b in zip(row, expected[k])), (k, row, expected[k])
-
-
 def _restatements(rows):
     """Every order's standing at the end of every day, compared with the day before."""
     versions = defaultdict(dict)
@@ -61,7 +28,7 @@ def _restatements(rows):
         before = None
         for day in sorted({t.date() for t in own}):
             r = own[max(t for t in own if t.date() <= day)]
-            now = (r.order_date.date(), r.total_amount or 0.0) if _completed(r) else None
+            now = (r.order_date.date(), r.total_amount or 0.0) if completed(r) else None
             if now != before:
                 for standing, sign in ((before, -1), (now, 1)):
                     if standing:
@@ -78,10 +45,10 @@ def test_restated_sales(spark, location):
     rows = tables.orders(spark, location).select("order_id", "synced_at", "order_date", "status", "payment_status",
                                                  "total_amount").collect()
     found = {(r.local_date, r.known_on): tuple(r)[2:] for r in controls.sales_restatement_history(spark, location).collect()}
-    _near(found, _restatements(rows))
+    near(found, _restatements(rows))
     now = defaultdict(float)
-    for r in _current(rows).values():
-        if _completed(r):
+    for r in current(rows).values():
+        if completed(r):
             now[r.order_date.date()] += r.total_amount or 0.0
     for date in {d for d, _ in found}:
         assert math.isclose(sum(v[1] for (d, _), v in found.items() if d == date), now[date], abs_tol=1e-3)
@@ -102,11 +69,11 @@ def test_restatements_of_moved_cancelled_and_unchanged_orders(spark, tmp_path):
 def test_payments(spark, location, tmp_path):
     rows = tables.orders(spark, location).drop("order_details").collect()
     expected, orders, unbalanced = defaultdict(lambda: [0, 0, 0, 0.0, 0.0]), defaultdict(set), {}
-    for r in _current(rows).values():
-        if not _completed(r):
+    for r in current(rows).values():
+        if not completed(r):
             continue
-        payments = [(p.get("payment_type_name"), _number(p.get("amount"))) if isinstance(p, dict) else (None, None)
-                    for p in _array(r.transactions) or []]
+        payments = [(p.get("payment_type_name"), number(p.get("amount"))) if isinstance(p, dict) else (None, None)
+                    for p in array(r.transactions) or []]
         paid, due = sum(a or 0.0 for _, a in payments), r.total_amount or 0.0
         off = abs(paid - due) > 0.001
         if off:
@@ -118,22 +85,22 @@ def test_payments(spark, location, tmp_path):
             e[0], e[1], e[2] = e[0] + 1, len(orders[key]), e[2] + (amount is None)
             e[3], e[4] = e[3] + (amount or 0.0), e[4] + (amount or 0.0) * off
     found = controls.payment_settlement(spark, location, str(tmp_path / "unbalanced")).collect()
-    _near({tuple(r)[:3]: tuple(r)[3:] for r in found}, {k: tuple(v) for k, v in expected.items()})
+    near({tuple(r)[:3]: tuple(r)[3:] for r in found}, {k: tuple(v) for k, v in expected.items()})
     for table in (spark.read.parquet(str(tmp_path / "unbalanced")), controls.unbalanced_orders(spark, location)):
-        _near({r.order_id: (r.due, r.paid, r.payments) for r in table.collect()}, unbalanced)
+        near({r.order_id: (r.due, r.paid, r.payments) for r in table.collect()}, unbalanced)
     assert any(n == 0 for _, _, n in unbalanced.values())
 
 
 def _line_differences(headers, lines):
     embedded, stored, known = {}, {}, set()
     for r in headers.values():
-        elements = _array(r.order_details)
+        elements = array(r.order_details)
         if elements is None:
             continue
         known.add(r.order_id)
         for e in elements:
             if isinstance(e, dict) and e.get("order_detail_id") is not None:
-                embedded.setdefault((r.order_id, e["order_detail_id"]), (e.get("sku"), _number(e.get("base_price"))))
+                embedded.setdefault((r.order_id, e["order_detail_id"]), (e.get("sku"), number(e.get("base_price"))))
     for r in lines:
         if r.order_id in known:
             sku = r.sku if r.modifier_product_sku is None else r.modifier_product_sku
@@ -149,7 +116,7 @@ def _line_differences(headers, lines):
 
 
 def test_embedded_lines(spark, location):
-    headers = _current(tables.orders(spark, location).select("order_id", "synced_at", "order_details").collect())
+    headers = current(tables.orders(spark, location).select("order_id", "synced_at", "order_details").collect())
     expected = _line_differences(headers, tables.lines(spark, location).collect())
     found = controls.embedded_line_reconciliation(spark, location).collect()
     assert {tuple(r)[:2]: tuple(r)[2:] for r in found} == expected and len(found) == len(expected)
