@@ -49,13 +49,13 @@ def keyed(docs: DataFrame, text: str = "text") -> DataFrame:
 def set_apart(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of ``docs``, and all other columns in ``_others``, where their names clash with nothing."""
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
-    return docs.select("doc_id", "text", (F.struct(*others) if others else F.lit(None)).alias("_others"))
+    return docs.select("doc_id", "text", (F.struct(*others) if others else F.lit(None).cast("boolean")).alias("_others"))
 
 
-def brought_back(found: DataFrame, docs: DataFrame) -> DataFrame:
-    """``found`` with the columns of ``docs``, as they were before ``set_apart``."""
+def brought_back(found: DataFrame, docs: DataFrame, *added: str) -> DataFrame:
+    """``found`` with the columns of ``docs``, as they were before ``set_apart``, and then the columns ``added``."""
     return found.select(*(F.col(c) if c in ("doc_id", "text") else F.col("_others").getField(c).alias(c)
-                          for c in docs.columns))
+                          for c in docs.columns), *added)
 
 
 def word_split(text: Column) -> Column:

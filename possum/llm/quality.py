@@ -13,7 +13,7 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from possum.llm.common import table, word_split
+from possum.llm.common import brought_back, set_apart, table, word_split
 
 SYMBOLS = "#*$%&|<>"
 
@@ -113,11 +113,12 @@ def cleaned(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5, min
     blank ones between paragraphs included. ``base_failed``: fewer than ``min_words`` words, or more than
     ``max_repeated`` of the words in repeated windows. ``kept``: not ``base_failed``, and ``clean_text`` has
     at least ``min_kept`` of the characters of the lines. Null, empty and blank texts are rejected.
-    Columns of ``docs`` that have the name of a result are replaced.
+    Columns of ``docs`` that have the name of a result are replaced; all others come back unchanged.
     """
-    results = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    own = [c for c in docs.columns if c not in (*results, "base_failed", "kept", "clean_text")]
-    measured = with_measures(docs.select(*own).withColumn("text", F.col("text").cast("string"))).withColumn(
+    measures, verdicts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"), ("base_failed", "kept", "clean_text")
+    docs = docs.drop(*measures, *verdicts)
+    apart = set_apart(docs)
+    measured = with_measures(apart.withColumn("text", F.col("text").cast("string"))).withColumn(
         "_entry", F.transform("_lines", lambda x: x.rlike(_ENTRY))).withColumn(
         "_menu", F.transform("_entry", lambda x, i: reduce(and_, (F.get("_entry", i + k) for k in range(1, _MENU)), x))).withColumn(
         "_places", F.size(F.filter("_lines", lambda x: x.rlike(_PLACES)))).withColumn(
@@ -127,9 +128,10 @@ def cleaned(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5, min
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     clean = F.when(F.size("_good") == F.size("_lines"), F.col("text")).otherwise(F.array_join("_good", "\n"))
     # As a generated row, the verdict is worked out once: a filter on it is not merged into the steps above.
-    return measured.select(*own, *results, F.inline(F.array(F.struct(
+    judged = measured.select(*apart.columns, *measures, F.inline(F.array(F.struct(
         failed.alias("base_failed"), (~failed & (size("_good") >= min_kept * size("_lines"))).alias("kept"),
         clean.alias("clean_text")))))
+    return brought_back(judged, docs, *measures, *verdicts)
 
 
 def quality_verdicts(spark: SparkSession, location: str) -> DataFrame:

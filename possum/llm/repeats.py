@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from possum.llm.common import WORD_BREAK, keyed, staged, table
+from possum.llm.common import WORD_BREAK, brought_back, keyed, set_apart, staged, table
 
 GROUP = 5
 CROWDED = 5000
@@ -204,10 +204,13 @@ def without_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     Texts without a repeated window, null, empty and blank ones included, come back as they are. Of a
     passage that occurs several times no copy stays, so exact copies of a document with at least
     ``window`` words become empty: remove whole duplicates first where one copy should stay.
-    White space between the words that stay is kept. Repeated rows count as copies.
+    White space between the words that stay is kept. Repeated rows count as copies. All other columns come back
+    unchanged, whatever their names, but for an earlier ``n_removed``.
     """
-    columns = [c for c in docs.columns if c != "n_removed"]
-    rows = keyed(docs.select(*columns).withColumn("text", F.col("text").cast("string")))
+    docs = docs.drop("n_removed")
+    apart = set_apart(docs)
+    columns = apart.columns
+    rows = keyed(apart.withColumn("text", F.col("text").cast("string")))
     starts = staged(repeated_starts(rows, window), "repeated-starts")
     at = columns.index("text")
 
@@ -226,7 +229,8 @@ def without_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
             yield pa.RecordBatch.from_arrays(data, [*columns, "n_removed"])
 
     kind = T.StructType([*rows.select(*columns).schema.fields, T.StructField("n_removed", T.LongType())])
-    return rows.join(starts, ["_id", "_body"], "left").select(*columns, "starts").mapInArrow(run, kind)
+    found = rows.join(starts, ["_id", "_body"], "left").select(*columns, "starts").mapInArrow(run, kind)
+    return brought_back(found, docs, "n_removed")
 
 
 def repeated_passages(spark: SparkSession, location: str) -> DataFrame:

@@ -432,3 +432,16 @@ def test_short_items_are_found_as_a_whole(spark):
     docs = spark.createDataFrame([(1, "A red fox, seen today"), (2, "fox red"), (3, "Under the old OAK tree: quux"), (4, None),
                                   (5, "the old oak")], "doc_id long, text string")
     assert {(r.doc_id, r.item_id) for r in tiling.leaks(docs, items).collect()} == {(1, 1), (3, 2), (3, 0)}
+
+
+def test_columns_named_like_helpers_come_back_unchanged(spark):
+    """Texts and column values are made up for the test."""
+    rnd = random.Random(21)
+    shared, names = sentence(rnd, 40), ("starts", "_id", "_body", "_others", "_lines", "_good", "_words", "_menu", "run")
+    texts = [f"{sentence(rnd, 60)}. {shared}", f"{shared} {sentence(rnd, 60)}.", None]
+    docs = spark.createDataFrame([(k, t, *(f"{n}{k}" for n in names)) for k, t in enumerate(texts)],
+                                 "doc_id long, text string, " + ", ".join(f"`{n}` string" for n in names))
+    for found, added in ((repeats.without_repeats(docs), 1), (quality.cleaned(docs), 8)):
+        assert found.columns[:-added] == docs.columns
+        rows = found.collect()
+        assert len(rows) == 3 and all(r[n] == f"{n}{r.doc_id}" for r in rows for n in names)

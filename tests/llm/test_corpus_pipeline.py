@@ -56,3 +56,10 @@ def test_all_stages_on_an_empty_table(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_near_duplicates_of_documents_without_other_columns(spark, tmp_path):
+    """Made-up texts."""
+    docs = spark.createDataFrame([(2, "a b c d e f"), (1, "a b c d e f"), (3, "g h i j k l")], "doc_id long, text string")
+    found = corpus_pipeline.near_duplicates(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, found.collect())) == [(1, "a b c d e f"), (3, "g h i j k l")]
