@@ -12,7 +12,7 @@ from possum.operators import headers as H
 from possum.operators import lines as L
 from possum.operators.joins import broadcast_if_bounded
 from possum.rules import DEFAULT, Rules
-from possum.session import shared_dir
+from possum.sources import publish
 
 
 def _null(t: str) -> Column:
@@ -105,18 +105,21 @@ ITEM_HEADER_COLUMNS = ("order_id", "order_reference", "outlet_id", "outlet_name"
 def stage(df: DataFrame) -> DataFrame:
     """Materialise an intermediate read by several later steps, and cut its lineage.
 
-    The rows are written once to the session's reliable checkpoint folder (a
-    shared folder on a cluster), so each consumer reads them back instead of
-    recomputing the whole upstream plan, and a lost executor never forces a
-    recomputation from the sources.
+    The rows are written once to the session's shared folder, so each consumer
+    reads them back instead of recomputing the whole upstream plan, and a lost
+    executor never forces a recomputation from the sources. They are kept as
+    Parquet, which takes a fraction of a checkpoint's space, and of which each
+    consumer reads only its columns.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return publish.stage(df, "facts")
 
 
 def prepared_lines(lines: DataFrame, current: DataFrame, rules: Rules = DEFAULT) -> DataFrame:
-    """Distinct lines with adjustments parsed, roles set and header tax and charge shared out."""
-    distinct = L.distinct_lines(lines)
+    """Distinct lines with adjustments parsed, roles set and header tax and charge shared out.
+
+    The lines move once: they are dealt by order for all of these steps.
+    """
+    distinct = L.distinct_lines_by_order(lines)
     return L.with_roles(L.prorate(L.with_line_adjustments(distinct), current), rules)
 
 
@@ -233,7 +236,11 @@ def item_fact(orders_current: DataFrame, lines: DataFrame, master: DataFrame,
     product master is broadcast behind a row-count check.
     """
     headers = stage(orders_current.select(*ITEM_HEADER_COLUMNS))
-    prepared = stage(prepared_lines(lines, headers, rules))
+    return item_fact_of_prepared(headers, stage(prepared_lines(lines, headers, rules)), master, rules)
+
+
+def item_fact_of_prepared(headers: DataFrame, prepared: DataFrame, master: DataFrame, rules: Rules = DEFAULT) -> DataFrame:
+    """``item_fact`` from current headers and ``prepared_lines`` that are staged already."""
     items = stage(base_items(prepared, rules))
     rows = items_with_bag(items, rules)
     promo = order_promo_slots(headers, items, rules).select(

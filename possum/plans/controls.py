@@ -12,7 +12,7 @@ from possum.operators import headers as H
 from possum.operators import lines as L
 from possum.plans import lines as line_jobs
 from possum.plans.orders import current_orders
-from possum.plans.reports import money_leakage_report
+from possum.plans.reports import money_leaks
 from possum.rules import DEFAULT, Rules
 from possum.session import run_location
 from possum.sources import tables
@@ -130,11 +130,12 @@ def anomaly_causes(spark: SparkSession, location: str, rules: Rules = DEFAULT) -
 
     Each cause is found where it arises: in the header's statuses and amounts, in lines that the item fact drops, in
     bundles that it cannot share out, or in a repeated master row. ``unexplained``: both sides exist and no cause applies.
+    Headers and lines are picked and prepared once, for the item fact and for all causes.
     """
-    current = facts.stage(current_orders(spark, location))
-    lines = facts.stage(L.with_roles(line_jobs.distinct_lines(spark, location), rules))
-    items = facts.stage(facts.item_fact(current, lines.select(*tables.lines(spark, location).columns),
-                                        tables.master(spark, location), rules)
+    # Nothing compared here comes from the embedded baskets, the largest column, so they stay behind.
+    current = facts.stage(current_orders(spark, location).withColumn("order_details", F.lit(None).cast("string")))
+    lines = facts.stage(facts.prepared_lines(tables.lines(spark, location), current, rules))
+    items = facts.stage(facts.item_fact_of_prepared(current, lines, tables.master(spark, location), rules)
                         .select("refId", "localDate", "paymentStatus", "sic", "items_subTotal", "items_discount", "items_total",
                                 "items_tax"))
     compared = reconcile.compared(items, facts.order_fact(current, rules), rules).where("Is_Anomaly").select(
@@ -157,7 +158,7 @@ def anomaly_causes(spark: SparkSession, location: str, rules: Rules = DEFAULT) -
         (lost_null(H.subtotal(), "total_order_amount", "total_tax_amount", "total_additional_final_amount")
          | lost_null(H.discount_order_variant(rules), "total_discount_amount", "total_promotion_amount")).alias("null_amount"),
         differs(_z("_lines") - _z("total_order_amount")).alias("line_gap"))
-    leaks = money_leakage_report(spark, location, rules).select(
+    leaks = money_leaks(current, lines, lines, rules).select(
         "order_id", differs(F.col("dropped_modifier_amount")).alias("_dropped"),
         (differs(F.col("lost_tax")) | differs(F.col("lost_charge"))).alias("lost_header_amount"))
     parents = lines.select(F.col("order_detail_id").alias("parent_order_detail_id"))

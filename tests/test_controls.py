@@ -164,6 +164,11 @@ def test_each_cause_of_an_anomaly(spark, tmp_path):
         "discount": (None, {"discount_gap"}), "bare": ("items", {"line_gap"})}
 
 
+def test_causes_are_found_without_reading_the_lines_again(spark, location):
+    read = controls.anomaly_causes(spark, location).inputFiles()
+    assert read and not [f for f in read if "pos_orders" in f or "pos_order_lines" in f]
+
+
 def test_every_anomaly_has_a_row(spark, location):
     anomalies = facts.reconcile_facts(spark, location).where("Is_Anomaly").select("RefId", "LocalDate").collect()
     found = controls.anomaly_causes(spark, location).collect()
