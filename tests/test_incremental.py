@@ -11,6 +11,7 @@ from possum.plans import extracts, facts, reference_sql
 from possum.sources import publish, schemas, tables
 from possum.streaming import jobs as streaming
 from possum.streaming import reference_sql as stream_sql
+from tests.builders import line, order, write_tables
 from tests.frames import assert_same_rows, duck
 
 
@@ -165,6 +166,17 @@ def test_validation_splits_every_row(spark, odd, tmp_path):
     assert report[("pos_orders", "repeated_row")].bad_rows > 0
 
 
+def test_validation_judges_the_sources_once(spark, tmp_path):
+    orders = [order("A"), order("A"), order("B", order_details="[{")]
+    lines = [line("1", "A"), line("1", "A"), line("2", "gone"), line("3", None), line("3", None), line("4", None, discounts="x")]
+    where = write_tables(spark, str(tmp_path / "in"), orders, lines)
+    report = extracts.load_validate_sources(spark, where, str(tmp_path / "out"))
+    assert not [f for f in report.inputFiles() if f"{where}/" in f], "the counts come from the judged rows"
+    assert {(r.table_name, r.rule): r.bad_rows for r in report.collect() if r.bad_rows} == {
+        ("pos_orders", "bad_order_details"): 1, ("pos_orders", "repeated_row"): 1, ("pos_order_lines", "null_order_id"): 3,
+        ("pos_order_lines", "orphan_line"): 1, ("pos_order_lines", "repeated_row"): 2, ("pos_order_lines", "bad_discounts"): 1}
+
+
 def test_missing_declared_column_fails_the_read(spark, tmp_path):
     path = str(tmp_path)
     spark.range(3).withColumnRenamed("id", "sic").write.parquet(os.path.join(path, "product_master.parquet"))
