@@ -22,11 +22,13 @@ def _null(t: str) -> Column:
 # --- order fact ------------------------------------------------------------------
 
 def order_fact(current: DataFrame, rules: Rules = DEFAULT) -> DataFrame:
-    """One conformed row per current order; a narrow projection, no shuffle beyond the input's."""
-    o = H.with_parsed_json(current, "order_details", "transactions", "discounts")
-    tx, dt, ds = F.col("_transactions"), F.col("_order_details"), F.col("_discounts")
+    """One conformed row per current order; a narrow projection, no shuffle beyond the input's.
+
+    Headers may come with their ``basket`` (``headers.with_basket``) instead of ``order_details``.
+    """
+    o = H.with_parsed_json(current if "basket" in current.columns else H.with_basket(current), "transactions", "discounts")
+    tx, ds = F.col("_transactions"), F.col("_discounts")
     primary = H.payment_method_primary(slot(tx, 1, "payment_type_name"), rules)
-    baskets = H.basket_count_columns(dt)
     cal = H.calendar_columns()
     cols: list[Column] = [
         F.col("order_id").alias("refId"),
@@ -52,7 +54,7 @@ def order_fact(current: DataFrame, rules: Rules = DEFAULT) -> DataFrame:
         _null("boolean").alias("useFlashPoint"),
         _null("double").alias("flashPointAmountPaid"),
         _null("double").alias("localCurrencyAmountPaid"),
-        slot(dt, 1, "order_detail_id").alias("orderNumber"),
+        F.col("basket.order_detail_id").alias("orderNumber"),
         H.payment_status_order_variant().alias("paymentStatus"),
         H.customer_name().alias("customerName"),
         F.col("customer_email").alias("customerEmail"),
@@ -84,9 +86,9 @@ def order_fact(current: DataFrame, rules: Rules = DEFAULT) -> DataFrame:
         *[_null("string").alias(n) for n in ("appVersionName", "appVersionCode", "financestoreid")],
         *[_null("double").alias(n) for n in ("lat", "long", "flashValuePaid", "packagingFee",
                                                "pointBefore", "pointAfter")],
-        baskets["items_qty"].alias("items_qty"),
+        F.col("basket.items_qty").alias("items_qty"),
         _null("bigint").alias("vip_and_barista_qty"),
-        baskets["food_qty"].alias("food_qty"),
+        F.col("basket.food_qty").alias("food_qty"),
     ]
     return o.select(*cols)
 

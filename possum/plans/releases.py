@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from possum.functions import calendar
 from possum.operators import facts, reconcile
-from possum.operators.headers import latest_versions
+from possum.operators.headers import latest_versions, with_basket
 from possum.rules import DEFAULT, Rules
 from possum.sources import publish, tables
 from possum.sources.snapshots import Snapshots
@@ -48,14 +49,19 @@ def publish_facts_and_reconciliation(spark: SparkSession, location: str, target:
 
     def write(name: str, table: DataFrame, *order: str) -> None:
         path, date = os.path.join(snapshots.root, release, name), DATES[name]
-        table.hint("rebalance", date).sortWithinPartitions(date, *order).write.partitionBy(date).parquet(path)
+        table.sortWithinPartitions(date, *order).write.partitionBy(date).parquet(path)
         written[name] = spark.read.schema(table.schema).parquet(path).select(*table.columns)
 
     src = tables.load_sources(spark, location)
-    current = latest_versions(src.orders)
-    write("fact_orders", facts.order_fact(current, rules), F.desc("createdAt"))
-    write("fact_items", facts.item_fact(current, src.lines, src.master, rules), F.desc("localTime"), "refId")
-    write("reconciliation", reconcile.reconcile(written["fact_items"], written["fact_orders"], rules), "RefId")
+    current = facts.stage(latest_versions(with_basket(src.orders)))
+    # Headers are dealt by date before they get the many columns of their fact.
+    dated = current.withColumn("_date", calendar.utc_date(F.col("order_date"))).hint("rebalance", "_date")
+    write("fact_orders", facts.order_fact(dated, rules), F.desc("createdAt"))
+    lines = facts.stage(facts.prepared_lines(src.lines, current, rules))
+    items = facts.item_fact_of_prepared(current, lines, src.master, rules)
+    write("fact_items", items.hint("rebalance", "localDate"), F.desc("localTime"), "refId")
+    compared = reconcile.reconcile(written["fact_items"], written["fact_orders"], rules)
+    write("reconciliation", compared.hint("rebalance", "LocalDate"), "RefId")
     snapshots.finish(release, {"tables": {name: table.schema.jsonValue() for name, table in written.items()}})
     for name, table in written.items():
         table.createOrReplaceTempView(name)

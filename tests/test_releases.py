@@ -6,8 +6,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from possum.operators.facts import presentation_order
+from possum.operators.facts import order_fact, presentation_order, stage
+from possum.operators.headers import latest_versions, with_basket
 from possum.plans import facts, releases
+from possum.sources import tables
 from tests.builders import DAY, line, order, write_tables
 from tests.frames import assert_same_rows
 
@@ -54,6 +56,13 @@ def test_a_stopped_run_changes_nothing(spark, tmp_path):
     assert releases.published(spark, export, "fact_orders", target).count() == 3
 
 
+def test_headers_travel_without_their_embedded_details(spark, sf001):
+    orders = tables.orders(spark, sf001)
+    light = stage(latest_versions(with_basket(orders)))
+    assert "order_details" not in light.columns and light.inputFiles(), "staged by column, without the details"
+    assert_same_rows(order_fact(light).toPandas(), order_fact(latest_versions(orders)).toPandas(), key=["refId"])
+
+
 def test_tables_are_whole_and_in_order(spark, sf001, tmp_path):
     target = str(tmp_path)
     releases.publish_facts_and_reconciliation(spark, sf001, target)
